@@ -22,8 +22,10 @@ from lanstat.operators.cells import distinct_cells, select_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
 from lanstat.operators.joins import dimension
 from lanstat.operators.ranking import with_position
-from lanstat.plans import landings, ownership, population, subareas, vehicles
+from lanstat.plans import jobs, landings, ownership, population, subareas, vehicles
+from lanstat.session import new_run_dir
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY, Tables
+from lanstat.streaming import landings as landings_stream
 
 
 # --- dimensions -------------------------------------------------------------
@@ -467,3 +469,50 @@ def unknown_region_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region codes in the cubes or landed cells that the member list does not know."""
     t = Tables(spark, base_dir)
     return landings.unknown_region_codes(t.population_cube, t.vehicle_cube, t.landed_responses, t.region_members)
+
+
+# --- jobs that write tables ------------------------------------------------------------------
+
+population_report_job = jobs.population_report_job
+car_ownership_report_job = jobs.car_ownership_report_job
+all_county_reports = jobs.all_county_reports
+csv_export = jobs.csv_export
+ingest_cube_metadata = jobs.ingest_cube_metadata
+ingest_landed_responses = jobs.ingest_landed_responses
+upsert_population_cube = jobs.upsert_population_cube
+upsert_vehicle_cube = jobs.upsert_vehicle_cube
+dashboard_refresh = jobs.dashboard_refresh
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+def _stream_landings(spark: SparkSession, base_dir: str):
+    return landings_stream.landed_stream(spark, base_dir, "landed_responses.parquet*")
+
+
+def stream_population_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply landed population responses, read as a stream, to the population cube.
+
+    Runs the stream until the landed files are consumed (restartable from
+    ``out_dir``'s checkpoints) and returns the merged cube.
+    """
+    out = out_dir or new_run_dir(spark, "stream_population_upsert")
+    for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "population", out):
+        query.awaitTermination()
+    return landings_stream.merged_cube(spark, Tables(spark, base_dir).population_cube, out, "population")
+
+
+def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply landed vehicle responses, read as a stream, to the vehicle cube."""
+    out = out_dir or new_run_dir(spark, "stream_vehicle_upsert")
+    for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "vehicles", out):
+        query.awaitTermination()
+    return landings_stream.merged_cube(spark, Tables(spark, base_dir).vehicle_cube, out, "vehicles")
+
+
+def stream_response_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-cube landing quality counts kept up to date from the landing stream."""
+    out = out_dir or new_run_dir(spark, "stream_response_quality")
+    for query in landings_stream.start_quality_log(_stream_landings(spark, base_dir), out):
+        query.awaitTermination()
+    return landings_stream.quality_counts(spark, out)

@@ -141,7 +141,11 @@ def landed_cells(responses: DataFrame) -> DataFrame:
 
 def landed_quarantine(responses: DataFrame) -> DataFrame:
     """Rejected deliveries (NULL or unparseable body) and rejected cells, with a reason."""
-    parsed = parse_responses(distinct_deliveries(responses))
+    return landed_quarantine_of(parse_responses(distinct_deliveries(responses)))
+
+
+def landed_quarantine_of(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of already parsed deliveries (see ``parse_responses``)."""
     bad_deliveries = parsed.where(~F.col("accepted")).select(
         "response_id", "cube", "fetched_at", F.lit(None).cast("int").alias("cell_index"),
         F.when(F.col("body").isNull(), "body is NULL")
