@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lanstat.codes import PASSENGER_CARS, REPORT_YEAR, SERIES_YEARS, VEHICLES_IN_USE
 from lanstat.operators.cells import select_cells
-from lanstat.operators.geography import FIRST_COUNTY, county_dimension, municipalities_in_county
+from lanstat.operators.geography import FIRST_COUNTY, county_dimension, municipalities, municipalities_in_county
 from lanstat.operators.joins import dimension
 from lanstat.plans.population import NAMES, population_by_year
 
@@ -120,3 +120,73 @@ def county_car_ownership(municipal_rates: DataFrame, members: DataFrame) -> Data
         .withColumn("vehicles_per_capita", ratio("vehicles", "population"))
         .select("county_code", "county_name", "municipalities", "vehicles", "population", "vehicles_per_capita")
     )
+
+
+def dashboard_rates_by_name(
+    veh: DataFrame,
+    pop: DataFrame,
+    members: DataFrame,
+    county=FIRST_COUNTY,
+    year: str = REPORT_YEAR,
+    years: Sequence[str] = SERIES_YEARS,
+    vehicle_code: str = PASSENGER_CARS,
+    content_code: str = VEHICLES_IN_USE,
+) -> DataFrame:
+    """The dashboard's original car-ownership rates, which join on municipality *name*.
+
+    The dashboard rebuilt municipality codes from the population cube's
+    printed labels, summed each (label, year) with a NULL cell zeroing the
+    year, named the result from the member list, and joined the vehicle
+    rows to it on (vehicle label = municipality name, year).  A vehicle
+    label spelled differently finds no population; a name shared by two
+    municipalities matches both.  Division is unguarded as in R: x/0 is
+    +Infinity and 0/0 is NaN.  Kept for comparison with ``vehicles_per_capita``.
+    """
+    from lanstat.functions.labels import code_from_label, trim_leading_space
+    from lanstat.plans.population import adult_cells
+
+    munis = municipalities_in_county(members, county)
+    codes = dimension(munis.select(F.col("municipality_code").alias("region_code")))
+    cells = adult_cells(pop, list(years)).join(codes, "region_code", "left_semi")
+    label = trim_leading_space("region_label")
+    per_label = (
+        cells.dropDuplicates(["region_code", "age_code", "sex_code", "year"])
+        .groupBy(label.alias("label"), "year")
+        .agg(F.when(F.count("population") == F.count(F.lit(1)), F.sum("population")).alias("population"))
+    )
+    wide = per_label.groupBy("label").agg(*[
+        F.coalesce(F.max(F.when(F.col("year") == y, F.col("population"))), F.lit(0)).alias(f"y{y}") for y in years
+    ])
+    longp = wide.unpivot(["label"], [f"y{y}" for y in years], "year", "population").withColumn(
+        "year", F.substring("year", 2, 4)
+    )
+    named = longp.withColumn("municipality_code", code_from_label("label")).where(
+        F.col("municipality_code").isNotNull()
+    ).join(
+        dimension(municipalities(members).select(
+            F.col("municipality_code"), F.col("municipality_name").alias("population_name"))),
+        "municipality_code", "left",
+    )
+    cars = (
+        select_cells(veh, vehicle_code=vehicle_code, content_code=content_code, year=list(years))
+        .join(codes, "region_code", "left_semi")
+        .dropDuplicates(["region_code", "year"])
+        .select("region_code", F.col("region_label").alias("vehicle_label"), "year", "vehicles")
+    )
+    joined = cars.join(
+        named.select("population_name", "year", "population", "municipality_code"),
+        (cars["vehicle_label"] == named["population_name"]) & (cars["year"] == named["year"]),
+        "left",
+    ).drop(named["year"])
+    v, p = F.col("vehicles").cast("double"), F.col("population").cast("double")
+    rate = (
+        F.when(p.isNull() | v.isNull(), F.lit(None).cast("double"))
+        .when(p != 0, F.try_divide(v, p))
+        .when(v == 0, F.lit(float("nan")))
+        .when(v > 0, F.lit(float("inf")))
+        .otherwise(F.lit(float("-inf")))
+    )
+    return joined.where(F.col("year") == year).select(
+        "region_code", "vehicle_label", F.lit(vehicle_code).alias("vehicle_code"), "year", "vehicles",
+        F.col("municipality_code").alias("matched_code"), "population", rate.alias("vehicles_per_capita"),
+    )

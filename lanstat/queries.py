@@ -22,7 +22,7 @@ from lanstat.operators.cells import distinct_cells, select_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
 from lanstat.operators.joins import dimension
 from lanstat.operators.ranking import with_position
-from lanstat.plans import jobs, landings, ownership, population, subareas, vehicles
+from lanstat.plans import analysis, jobs, landings, ownership, population, subareas, vehicles
 from lanstat.session import new_run_dir
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY, Tables
 from lanstat.streaming import landings as landings_stream
@@ -516,3 +516,23 @@ def stream_response_quality(spark: SparkSession, base_dir: str, out_dir: str | N
     for query in landings_stream.start_quality_log(_stream_landings(spark, base_dir), out):
         query.awaitTermination()
     return landings_stream.quality_counts(spark, out)
+
+
+# --- analyses ------------------------------------------------------------------------------------
+
+def reference_name_join_rates(spark: SparkSession, base_dir: str, county=FIRST_COUNTY) -> DataFrame:
+    """The dashboard's original 2019 rates, joined on municipality name (for comparison)."""
+    t = Tables(spark, base_dir)
+    return ownership.dashboard_rates_by_name(t.vehicle_cube, t.population_cube, t.region_members, county)
+
+
+def age_profile_clusters(spark: SparkSession, base_dir: str, k: int = 4, year: str = REPORT_YEAR) -> DataFrame:
+    """Municipalities grouped by k-means on their age-band profile."""
+    t = Tables(spark, base_dir)
+    return analysis.age_profile_clusters(analysis.age_profiles(t.population_cube, t.region_members, year), k)
+
+
+def subarea_raking(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR, iterations: int = 10) -> DataFrame:
+    """Small-area age-by-sex tables raked to their municipality's age and sex margins."""
+    seeds, age_margin, sex_margin = analysis.raking_inputs(Tables(spark, base_dir).population_cube, year)
+    return analysis.rake(seeds, age_margin, sex_margin, iterations)
