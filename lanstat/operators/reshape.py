@@ -93,3 +93,16 @@ def sum_all_or_null(measure: Column | str) -> Column:
     """Sum of a group that is NULL when any input is NULL (the dashboard's rule)."""
     m = F.col(measure) if isinstance(measure, str) else measure
     return F.when(F.count(m) == F.count(F.lit(1)), F.sum(m))
+
+
+def select_by_suffix(df: DataFrame, suffix: str) -> DataFrame:
+    """Keep the columns whose name ends with ``suffix``, ignoring case, in their order."""
+    s = suffix.lower()
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower().endswith(s)])
+
+
+def rename_by_pattern(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Rewrite every column name, replacing the first match of a regex (Python ``re``)."""
+    import re
+
+    return df.toDF(*[re.sub(pattern, replacement, c, count=1) for c in df.columns])
