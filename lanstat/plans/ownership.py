@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanstat.codes import PASSENGER_CARS, REPORT_YEAR, SERIES_YEARS, VEHICLES_IN_USE
+from lanstat.codes import ADULT_BANDS, PASSENGER_CARS, REPORT_YEAR, SERIES_YEARS, VEHICLES_IN_USE
 from lanstat.operators.cells import select_cells
 from lanstat.operators.geography import FIRST_COUNTY, county_dimension, municipalities, municipalities_in_county
 from lanstat.operators.joins import dimension
@@ -70,6 +70,7 @@ def vehicles_per_capita(
     vehicle_code: str = PASSENGER_CARS,
     content_code: str = VEHICLES_IN_USE,
     years: Sequence[str] = SERIES_YEARS,
+    ages: Sequence[str] = ADULT_BANDS,
 ) -> DataFrame:
     """Rate per municipality of a county for one year (``county=None``: all counties).
 
@@ -77,7 +78,7 @@ def vehicles_per_capita(
     observed in another of ``years`` but not this one has population 0.
     """
     munis = municipalities_in_county(members, county)
-    population = population_by_year(pop, munis, years)
+    population = population_by_year(pop, munis, years, ages)
     return rates(vehicle_counts(veh, munis, [year], vehicle_code, content_code), population)
 
 
@@ -90,6 +91,7 @@ def vehicles_per_capita_series(
     vehicle_code: str = PASSENGER_CARS,
     content_code: str = VEHICLES_IN_USE,
     population: DataFrame | None = None,
+    ages: Sequence[str] = ADULT_BANDS,
 ) -> DataFrame:
     """The same rate for every year of ``years``, with an integer year.
 
@@ -98,7 +100,7 @@ def vehicles_per_capita_series(
     """
     munis = municipalities_in_county(members, county)
     if population is None:
-        population = population_by_year(pop, munis, years)
+        population = population_by_year(pop, munis, years, ages)
     out = rates(vehicle_counts(veh, munis, years, vehicle_code, content_code), population)
     return out.withColumn("year", F.col("year").cast("int"))
 
@@ -131,6 +133,7 @@ def dashboard_rates_by_name(
     years: Sequence[str] = SERIES_YEARS,
     vehicle_code: str = PASSENGER_CARS,
     content_code: str = VEHICLES_IN_USE,
+    ages: Sequence[str] = ADULT_BANDS,
 ) -> DataFrame:
     """The dashboard's original car-ownership rates, which join on municipality *name*.
 
@@ -147,7 +150,7 @@ def dashboard_rates_by_name(
 
     munis = municipalities_in_county(members, county)
     codes = dimension(munis.select(F.col("municipality_code").alias("region_code")))
-    cells = adult_cells(pop, list(years)).join(codes, "region_code", "left_semi")
+    cells = adult_cells(pop, list(years), ages).join(codes, "region_code", "left_semi")
     label = trim_leading_space("region_label")
     per_label = (
         cells.dropDuplicates(["region_code", "age_code", "sex_code", "year"])

@@ -9,6 +9,7 @@ field.  Reading back passes an all-string schema, so ``01`` never becomes 1.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CSV_OPTIONS = {
@@ -40,10 +41,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     text.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
+# Read-side stand-in for a quoted empty field, mapped back to "" after parsing, so
+# that only an unquoted empty field (a NULL when written) reads back as NULL.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read exported CSV files back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
-        spark.read.schema(schema).options(**{**_CSV_OPTIONS, "multiLine": "true", "emptyValue": ""})
-        .csv(path)
-    )
+    raw = spark.read.schema(schema).options(**{**_CSV_OPTIONS, "multiLine": "true", "emptyValue": _EMPTY_MARK}).csv(path)
+    return raw.select(*[
+        F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns
+    ])
