@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanstat.codes import PASSENGER_CARS, VEHICLE_CODES, VEHICLES_IN_USE, VEHICLES_LAID_UP
@@ -41,25 +41,24 @@ def vehicle_type_table(veh: DataFrame, codes=VEHICLE_CODES, content_code: str =
 def vehicle_mix_share(veh: DataFrame, vehicle_types: DataFrame, content_code: str = VEHICLES_IN_USE) -> DataFrame:
     """Each vehicle type's share of all vehicles in use per municipality and year.
 
-    Cells are hash-partitioned once by (region, year); de-duplication and
-    the region-year total then run inside those partitions.
+    One aggregation per (region, year) collects its distinct (type, count)
+    cells; ``collect_set`` drops copies map-side, so a cell repeated many
+    times never travels more than once per task.  The total and the shares
+    are then computed on that small set.
     """
     cells = (
         select_cells(veh, content_code=content_code)
         .where(is_municipality("region_code") & F.col("vehicles").isNotNull())
-        .repartition("region_code", "year")
-        .groupBy("region_code", "year", "vehicle_code")
-        .agg(F.max("vehicles").alias("vehicles"))
+        .groupBy("region_code", "year")
+        .agg(F.collect_set(F.struct("vehicle_code", "vehicles")).alias("cells"))
+        .selectExpr(
+            "region_code", "year", "aggregate(cells, 0L, (acc, c) -> acc + c.vehicles) AS total", "inline(cells)"
+        )
     )
-    per_region_year = Window.partitionBy("region_code", "year")
     types = dimension(vehicle_types.select("vehicle_code", "vehicle_name"))
-    return (
-        cells.withColumn("total", F.sum("vehicles").over(per_region_year))
-        .join(types, "vehicle_code", "left")
-        .select(
-            "region_code", "year", "vehicle_code", "vehicle_name", "vehicles",
-            F.col("total").cast("bigint").alias("total"), ratio("vehicles", "total").alias("share"),
-        )
+    return cells.join(types, "vehicle_code", "left").select(
+        "region_code", "year", "vehicle_code", "vehicle_name", "vehicles",
+        F.col("total").cast("bigint").alias("total"), ratio("vehicles", "total").alias("share"),
     )
 
 
