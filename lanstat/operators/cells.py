@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 ALL = "*"
 NULL_FLAG = "__null"
+CODE = "__code"
 
 
 def member_predicate(column: str, members) -> Column | None:
@@ -59,32 +60,73 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+CLASS_INDEX = "__class"
+
+
+def class_index(dimensions: Sequence[tuple[str, Sequence[str]]]) -> str:
+    """SQL computing a row's cell class as one integer from its member codes.
+
+    ``dimensions`` lists (column, members); the index is 0 for the first
+    member of every dimension and counts up like digits.  Rows whose
+    member is not listed get a negative index.
+    """
+    parts, scale = [], 1
+    for column, members in reversed(list(dimensions)):
+        arr = "array(" + ", ".join(sql_text(m) for m in members) + ")"
+        parts.append(f"(array_position({arr}, {sql_name(column)}) - 1) * {scale}")
+        scale *= len(members)
+    bad = " OR ".join(
+        f"array_position(array({', '.join(sql_text(m) for m in members)}), {sql_name(column)}) = 0"
+        for column, members in dimensions
+    )
+    return f"CASE WHEN {bad} THEN -1 ELSE {' + '.join(parts)} END"
+
+
+def class_number(dimensions: Sequence[tuple[str, Sequence[str]]], members: Sequence[str]) -> int:
+    """The index ``class_index`` gives to a row with the given member of each dimension."""
+    n = 0
+    for (_, listed), m in zip(dimensions, members):
+        n = n * len(listed) + list(listed).index(m)
+    return n
+
+
 def spread_cells(
     cells: DataFrame,
     keys: Sequence[str],
     measure: str,
-    values: Sequence[tuple[str, str]] = (),
-    null_flags: Sequence[tuple[str, str]] = (),
+    classes: Sequence[tuple[str, str]] = (),
     extra: Sequence[str] = (),
+    index: str | None = None,
 ) -> DataFrame:
-    """Aggregate cells per group into one column per cell class.
+    """Aggregate cells per group into one value and one NULL flag per cell class.
 
-    ``values`` are (name, SQL predicate) pairs whose predicate, together
+    ``classes`` are (name, SQL predicate) pairs whose predicate, together
     with the group keys and the caller's fixed selection, picks out at most
-    one cell key; column ``name`` is that cell's measure (NULL when the cell
-    is absent or NULL).  ``null_flags`` give a column ``name + '__null'``
-    that is NULL when no cell matches, true when a matching cell is NULL
-    and false otherwise.  ``max`` is insensitive to copies, so duplicates
-    need no separate shuffle, and partial aggregation collapses them
-    map-side.  Expressions are SQL text so a wide spread costs one call
-    into the JVM per column.
+    one cell key.  Column ``name`` is that cell's measure (NULL when the
+    cell is absent or NULL) and ``name + '__null'`` is NULL when no cell
+    matches, true when the cell is NULL and false otherwise.
+
+    Copies of a cell are identical, so ``max`` reads a cell once however
+    often it repeats: no separate de-duplication shuffle is needed, and
+    partial aggregation collapses copies map-side.  Each class costs one
+    aggregate: it keeps ``2 * value + 1`` for a count and 0 for a NULL, so
+    value and NULL-ness travel together.  With ``index`` (SQL, see
+    ``class_index``) each row's class is computed once and predicates
+    compare ``__class`` with an integer.
     """
+    if index is not None:
+        cells = cells.withColumn(CLASS_INDEX, F.expr(index))
     m = sql_name(measure)
-    aggs = [f"max(CASE WHEN {pred} THEN {m} END) AS {sql_name(name)}" for name, pred in values]
-    aggs += [
-        f"max(CASE WHEN {pred} THEN {m} IS NULL END) AS {sql_name(name + NULL_FLAG)}" for name, pred in null_flags
-    ]
-    return cells.groupBy(*keys).agg(*[F.expr(a) for a in [*aggs, *extra]])
+    code = f"CASE WHEN {m} IS NULL THEN 0 ELSE {m} * 2 + 1 END"
+    aggs = [f"max(CASE WHEN {pred} THEN {code} END) AS {sql_name(name + CODE)}" for name, pred in classes]
+    out = cells.groupBy(*keys).agg(*[F.expr(a) for a in [*aggs, *extra]])
+    decoded = []
+    for name, _ in classes:
+        c = sql_name(name + CODE)
+        decoded.append(f"CASE WHEN {c} = 0 THEN NULL ELSE ({c} - 1) DIV 2 END AS {sql_name(name)}")
+        decoded.append(f"{c} = 0 AS {sql_name(name + NULL_FLAG)}")
+    passthrough = [sql_name(k) for k in keys] + [sql_name(e.rsplit(" AS ", 1)[1].strip("`")) for e in extra]
+    return out.selectExpr(*passthrough, *decoded)
 
 
 def has_null(name: str) -> str:

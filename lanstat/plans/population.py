@@ -32,7 +32,10 @@ from lanstat.codes import (
 )
 from lanstat.functions.regions import is_municipality
 from lanstat.operators.cells import (
+    CLASS_INDEX,
     any_of,
+    class_index,
+    class_number,
     has_null,
     is_present,
     select_cells,
@@ -77,19 +80,24 @@ def _cells_with_names(pop: DataFrame, munis: DataFrame, years, ages: Sequence[st
     return cells.join(names, "region_code")
 
 
+def _dims(ages: Sequence[str]) -> list[tuple[str, Sequence[str]]]:
+    return [("age_code", list(ages)), ("sex_code", list(SEXES))]
+
+
+def _index(ages: Sequence[str]) -> str:
+    """SQL: a row's (age band, sex) class as one integer."""
+    return class_index(_dims(ages))
+
+
 def _classes(ages: Sequence[str]) -> list[tuple[str, str]]:
-    """(column, SQL predicate) of every (age band, sex) cell."""
+    """(column, SQL predicate on the class index) of every (age band, sex) cell."""
     return [
-        (cell_class(a, s), f"age_code = {sql_text(a)} AND sex_code = {sql_text(s)}")
+        (cell_class(a, s), f"{CLASS_INDEX} = {class_number(_dims(ages), (a, s))}")
         for a in ages
         for s in SEXES
     ]
 
 
-def _band_flags(ages: Sequence[str]) -> list[tuple[str, str]]:
-    return [(band_column(a), f"age_code = {sql_text(a)}") for a in ages]
-
-
 def population_table(
     pop: DataFrame,
     munis: DataFrame,
@@ -107,9 +115,9 @@ def population_table(
     bands, so two bands with equal pairs count once.
     """
     keys = ["region_code", *NAMES]
-    values = _classes(ages)
-    flags = values if as_reference else _band_flags(ages)
-    spread = spread_cells(_cells_with_names(pop, munis, [year], ages), keys, "population", values, flags)
+    spread = spread_cells(
+        _cells_with_names(pop, munis, [year], ages), keys, "population", _classes(ages), index=_index(ages)
+    )
 
     def c(a: str, s: str) -> str:
         return cell_class(a, s)
@@ -119,10 +127,8 @@ def population_table(
         both = total([c(a, MEN), c(a, WOMEN)])
         if skip_nulls:
             bands[a] = both
-        elif as_reference:
-            bands[a] = f"CASE WHEN {has_null(c(a, MEN))} OR {has_null(c(a, WOMEN))} THEN 0 ELSE {both} END"
         else:
-            bands[a] = f"CASE WHEN {has_null(band_column(a))} THEN 0 ELSE {both} END"
+            bands[a] = f"CASE WHEN {has_null(c(a, MEN))} OR {has_null(c(a, WOMEN))} THEN 0 ELSE {both} END"
 
     if as_reference:
         def cell_or_zero(a: str, s: str) -> str:
@@ -213,13 +219,14 @@ def population_by_year(
     """
     keys = ["region_code", *NAMES, "year"]
     values = _classes(ages)
+    names = [n for n, _ in values]
     spread = spread_cells(
-        _cells_with_names(pop, munis, list(years), ages), keys, "population", values,
-        extra=["max(population IS NULL) AS any_null"],
+        _cells_with_names(pop, munis, list(years), ages), keys, "population", values, index=_index(ages)
     )
     yearly = spread.selectExpr(
         *keys,
-        f"CAST(CASE WHEN any_null THEN 0 ELSE {total([n for n, _ in values])} END AS BIGINT) AS population",
+        f"CAST(CASE WHEN {any_of([has_null(n) for n in names])} THEN 0 ELSE {total(names)} END AS BIGINT)"
+        " AS population",
     )
     dense = densify(yearly, ["region_code", *NAMES], "year", "population", list(years))
     return dense.select(
@@ -246,7 +253,7 @@ def adult_population_sums(
         cells = cells.where(region_filter)
     values = _classes(ages)
     names = [n for n, _ in values]
-    spread = spread_cells(cells, list(keys), "population", values, values)
+    spread = spread_cells(cells, list(keys), "population", values, index=_index(ages))
     nulls = " + ".join(f"CAST({has_null(n)} AS INT)" for n in names)
     return spread.selectExpr(
         *keys,

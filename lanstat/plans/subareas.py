@@ -29,6 +29,9 @@ from lanstat.functions.regions import (
     subarea_municipality,
 )
 from lanstat.operators.cells import (
+    CLASS_INDEX,
+    class_index,
+    class_number,
     distinct_cells,
     has_null,
     is_present,
@@ -121,10 +124,9 @@ def total_member_check(pop: DataFrame) -> DataFrame:
     def name(a: str, s: str) -> str:
         return f"k{ages.index(a)}_{sexes.index(s)}"
 
-    classes = [
-        (name(a, s), f"age_code = {sql_text(a)} AND sex_code = {sql_text(s)}") for a in ages for s in sexes
-    ]
-    spread = spread_cells(pop, ["region_code", "year", "content_code"], "population", classes, classes)
+    dims = [("age_code", list(ages)), ("sex_code", list(sexes))]
+    classes = [(name(a, s), f"{CLASS_INDEX} = {class_number(dims, (a, s))}") for a in ages for s in sexes]
+    spread = spread_cells(pop, ["region_code", "year", "content_code"], "population", classes, index=class_index(dims))
 
     def check(kind: str, member: str, total_cell: str, parts: list[str]) -> str:
         missing = " + ".join(f"CAST(NOT {is_present(p)} OR {has_null(p)} AS BIGINT)" for p in parts)
