@@ -98,19 +98,19 @@ def spread_cells(
     extra: Sequence[str] = (),
     index: str | None = None,
 ) -> DataFrame:
-    """Aggregate cells per group into one value and one NULL flag per cell class.
+    """Aggregate cells per group into one column per cell class.
 
     ``classes`` are (name, SQL predicate) pairs whose predicate, together
     with the group keys and the caller's fixed selection, picks out at most
-    one cell key.  Column ``name`` is that cell's measure (NULL when the
-    cell is absent or NULL) and ``name + '__null'`` is NULL when no cell
-    matches, true when the cell is NULL and false otherwise.
+    one cell key.  Read a class with ``cell_value(name)`` (the cell's
+    measure, NULL when absent or NULL), ``has_null(name)`` and
+    ``is_present(name)``.
 
     Copies of a cell are identical, so ``max`` reads a cell once however
     often it repeats: no separate de-duplication shuffle is needed, and
     partial aggregation collapses copies map-side.  Each class costs one
-    aggregate: it keeps ``2 * value + 1`` for a count and 0 for a NULL, so
-    value and NULL-ness travel together.  With ``index`` (SQL, see
+    aggregate, which keeps ``2 * value + 1`` for a count and 0 for a NULL,
+    so value and NULL-ness travel together.  With ``index`` (SQL, see
     ``class_index``) each row's class is computed once and predicates
     compare ``__class`` with an integer.
     """
@@ -119,29 +119,31 @@ def spread_cells(
     m = sql_name(measure)
     code = f"CASE WHEN {m} IS NULL THEN 0 ELSE {m} * 2 + 1 END"
     aggs = [f"max(CASE WHEN {pred} THEN {code} END) AS {sql_name(name + CODE)}" for name, pred in classes]
-    out = cells.groupBy(*keys).agg(*[F.expr(a) for a in [*aggs, *extra]])
-    decoded = []
-    for name, _ in classes:
-        c = sql_name(name + CODE)
-        decoded.append(f"CASE WHEN {c} = 0 THEN NULL ELSE ({c} - 1) DIV 2 END AS {sql_name(name)}")
-        decoded.append(f"{c} = 0 AS {sql_name(name + NULL_FLAG)}")
-    passthrough = [sql_name(k) for k in keys] + [sql_name(e.rsplit(" AS ", 1)[1].strip("`")) for e in extra]
-    return out.selectExpr(*passthrough, *decoded)
+    return cells.groupBy(*keys).agg(*[F.expr(a) for a in [*aggs, *extra]])
+
+
+def _code(name: str) -> str:
+    return sql_name(name + CODE)
+
+
+def cell_value(name: str) -> str:
+    """SQL: the class's cell value, NULL when the cell is absent or NULL (see ``spread_cells``)."""
+    return f"(CASE WHEN {_code(name)} = 0 THEN NULL ELSE ({_code(name)} - 1) DIV 2 END)"
 
 
 def has_null(name: str) -> str:
-    """SQL: the class's cell exists and is NULL (see ``spread_cells``)."""
-    return f"coalesce({sql_name(name + NULL_FLAG)}, false)"
+    """SQL: the class's cell exists and is NULL."""
+    return f"coalesce({_code(name)} = 0, false)"
 
 
 def is_present(name: str) -> str:
     """SQL: the class has a cell (NULL or not)."""
-    return f"({sql_name(name + NULL_FLAG)} IS NOT NULL)"
+    return f"({_code(name)} IS NOT NULL)"
 
 
 def total(names: Sequence[str]) -> str:
-    """SQL: sum of columns, each NULL counted as 0."""
-    return "(" + " + ".join(f"coalesce({sql_name(n)}, 0)" for n in names) + ")"
+    """SQL: sum of the classes' cell values, absent and NULL cells counted as 0."""
+    return "(" + " + ".join(f"coalesce({cell_value(n)}, 0)" for n in names) + ")"
 
 
 def any_of(conditions: Sequence[str]) -> str:

@@ -34,6 +34,7 @@ from lanstat.functions.regions import is_municipality
 from lanstat.operators.cells import (
     CLASS_INDEX,
     any_of,
+    cell_value,
     class_index,
     class_number,
     has_null,
@@ -132,7 +133,7 @@ def population_table(
 
     if as_reference:
         def cell_or_zero(a: str, s: str) -> str:
-            return f"CASE WHEN {is_present(c(a, s))} THEN {sql_name(c(a, s))} ELSE 0 END"
+            return f"CASE WHEN {is_present(c(a, s))} THEN {cell_value(c(a, s))} ELSE 0 END"
 
         pairs = "array_distinct(array(" + ", ".join(
             f"named_struct('m', {cell_or_zero(a, MEN)}, 'w', {cell_or_zero(a, WOMEN)})" for a in ages
@@ -258,7 +259,7 @@ def adult_population_sums(
     return spread.selectExpr(
         *keys,
         f"CAST(CASE WHEN NOT {any_of([has_null(n) for n in names])} THEN {total(names)} END AS BIGINT) AS population",
-        f"CAST(CASE WHEN {any_of([sql_name(n) + ' IS NOT NULL' for n in names])} THEN {total(names)} END AS BIGINT)"
+        f"CAST(CASE WHEN {any_of([cell_value(n) + ' IS NOT NULL' for n in names])} THEN {total(names)} END AS BIGINT)"
         " AS population_skip_nulls",
         f"CAST({nulls} AS BIGINT) AS null_cells",
         f"CAST({total([cell_class(a, MEN) for a in ages])} AS BIGINT) AS men",

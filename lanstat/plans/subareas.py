@@ -30,6 +30,7 @@ from lanstat.functions.regions import (
 )
 from lanstat.operators.cells import (
     CLASS_INDEX,
+    cell_value,
     class_index,
     class_number,
     distinct_cells,
@@ -130,14 +131,14 @@ def total_member_check(pop: DataFrame) -> DataFrame:
 
     def check(kind: str, member: str, total_cell: str, parts: list[str]) -> str:
         missing = " + ".join(f"CAST(NOT {is_present(p)} OR {has_null(p)} AS BIGINT)" for p in parts)
-        known = ", ".join(sql_name(p) for p in parts)
+        known = ", ".join(cell_value(p) for p in parts)
         parts_sum = (
             f"aggregate(filter(array({known}), x -> x IS NOT NULL), CAST(NULL AS BIGINT), "
             "(acc, x) -> coalesce(acc, 0) + x)"
         )
         return (
             f"named_struct('check', {sql_text(kind)}, 'member', {sql_text(member)}, "
-            f"'has_total', {is_present(total_cell)}, 'total', {sql_name(total_cell)}, "
+            f"'has_total', {is_present(total_cell)}, 'total', {cell_value(total_cell)}, "
             f"'parts_sum', {parts_sum}, 'missing_parts', {missing})"
         )
 
