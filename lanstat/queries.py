@@ -536,3 +536,20 @@ def subarea_raking(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR,
     """Small-area age-by-sex tables raked to their municipality's age and sex margins."""
     seeds, age_margin, sex_margin = analysis.raking_inputs(Tables(spark, base_dir).population_cube, year)
     return analysis.rake(seeds, age_margin, sex_margin, iterations)
+
+
+def dependency_ratio(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR) -> DataFrame:
+    """Children and elderly per person of working age, per municipality."""
+    t = Tables(spark, base_dir)
+    return analysis.dependency_ratio(t.population_cube, t.region_members, year)
+
+
+def ownership_change(spark: SparkSession, base_dir: str, first: int = 2015, last: int = 2019) -> DataFrame:
+    """Change in cars per adult between two years, per municipality of every county."""
+    t = Tables(spark, base_dir)
+    series = ownership.vehicles_per_capita_series(t.vehicle_cube, t.population_cube, t.region_members, ALL_COUNTIES)
+    a = F.max(F.when(F.col("year") == first, F.col("vehicles_per_capita")))
+    b = F.max(F.when(F.col("year") == last, F.col("vehicles_per_capita")))
+    return series.groupBy("municipality_code", "municipality_name", "county_code").agg(
+        a.alias(f"rate_{first}"), b.alias(f"rate_{last}")
+    ).withColumn("change", F.col(f"rate_{last}") - F.col(f"rate_{first}"))
