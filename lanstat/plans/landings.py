@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanstat.functions.labels import is_digits
 from lanstat.functions.regions import landed_municipality
 from lanstat.operators.cells import distinct_cells
-from lanstat.operators.merge import landed_candidates, latest_wins, stored_candidates
+from lanstat.operators.merge import landed_candidates, merge_into_stored
 from lanstat.sources import landing
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY
 
@@ -161,16 +161,12 @@ def hot_municipalities(responses: DataFrame, threshold: float = 0.05) -> DataFra
 def merged_population_cube(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """The population cube with landed cells merged in: latest fetch wins per cell."""
     key = list(POPULATION_KEY)
-    cands = stored_candidates(pop, key, "population").unionByName(
-        landed_candidates(landing.landed_cells(responses).where(F.col("cube") == "population"), key, "population")
-    )
-    return latest_wins(cands, key, "population").select(*key, "population", "updated_at")
+    landed = landed_candidates(landing.landed_cells(responses).where(F.col("cube") == "population"), key, "population")
+    return merge_into_stored(pop, landed, key, "population").select(*key, "population", "updated_at")
 
 
 def merged_vehicle_cube(veh: DataFrame, responses: DataFrame) -> DataFrame:
     """The vehicle cube with landed cells merged in: latest fetch wins per cell."""
     key = list(VEHICLE_KEY)
-    cands = stored_candidates(veh, key, "vehicles").unionByName(
-        landed_candidates(landing.landed_cells(responses).where(F.col("cube") == "vehicles"), key, "vehicles")
-    )
-    return latest_wins(cands, key, "vehicles").select(*key, "vehicles", "updated_at")
+    landed = landed_candidates(landing.landed_cells(responses).where(F.col("cube") == "vehicles"), key, "vehicles")
+    return merge_into_stored(veh, landed, key, "vehicles").select(*key, "vehicles", "updated_at")

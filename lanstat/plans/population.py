@@ -42,7 +42,6 @@ from lanstat.operators.cells import (
     select_cells,
     spread_cells,
     sql_name,
-    sql_text,
     total,
 )
 from lanstat.operators.geography import FIRST_COUNTY, municipalities_in_county, select_counties

@@ -38,7 +38,6 @@ from lanstat.operators.cells import (
     is_present,
     select_cells,
     spread_cells,
-    sql_name,
     sql_text,
 )
 from lanstat.operators.ranking import top_n

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanstat.functions.labels import is_digits
-from lanstat.operators.merge import landed_candidates, latest_wins, stored_candidates
+from lanstat.operators.merge import landed_candidates, merge_into_stored
 from lanstat.sources import landing
 from lanstat.sources.tables import POPULATION_KEY, SCHEMAS, VEHICLE_KEY
 
@@ -69,8 +69,7 @@ def merged_cube(spark: SparkSession, cube: DataFrame, out_dir: str, kind: str) -
     """The cube with the cell log in ``out_dir`` merged in (latest fetch wins)."""
     key, value = (list(POPULATION_KEY), "population") if kind == "population" else (list(VEHICLE_KEY), "vehicles")
     log = spark.read.parquet(f"{out_dir}/cells")
-    cands = stored_candidates(cube, key, value).unionByName(landed_candidates(log, key, value))
-    return latest_wins(cands, key, value).select(*key, value, "updated_at")
+    return merge_into_stored(cube, landed_candidates(log, key, value), key, value).select(*key, value, "updated_at")
 
 
 def start_quality_log(stream: DataFrame, out_dir: str, available_now: bool = True) -> list[StreamingQuery]:
