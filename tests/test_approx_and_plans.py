@@ -43,6 +43,24 @@ def test_area_quantiles_within_rank_error(spark, sf001):
         assert _rank_ok(areas, q, row[col])
 
 
+def test_rate_quartiles_within_rank_error(spark, sf001):
+    from lanstat.operators.geography import ALL_COUNTIES
+    from lanstat.plans.ownership import vehicles_per_capita
+
+    t = Tables(spark, sf001)
+    rates = vehicles_per_capita(t.vehicle_cube, t.population_cube, t.region_members, ALL_COUNTIES)
+    by_county = {}
+    for r in rates.where("vehicles_per_capita IS NOT NULL").collect():
+        by_county.setdefault(r["county_code"], []).append(r["vehicles_per_capita"])
+    got = {r["county_code"]: r for r in queries.approx_rate_quantiles(spark, sf001).collect()}
+    assert set(got) == set(by_county)
+    for county, values in by_county.items():
+        row = got[county]
+        assert row["n"] == len(values)
+        for q, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert _rank_ok(values, q, row[col])
+
+
 def test_hot_municipalities_cover_every_heavy_one(spark, sf001):
     got = {r["municipality_code"]: r["share"] for r in queries.approx_hot_municipalities(spark, sf001).collect()}
     assert got and all(s > 0.04 for s in got.values())
