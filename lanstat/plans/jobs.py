@@ -24,7 +24,8 @@ from lanstat.sources.export import read_csv_text, read_parquet, write_csv, write
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY, Tables
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` to a new folder and return the written table (lineage cut at the files)."""
     schema = df.schema
     write_parquet(df, path, partition_by)
     return read_parquet(spark, path, schema)
@@ -44,7 +45,7 @@ def population_report_job(
     t = Tables(spark, base_dir)
     write_parquet(geo.county_dimension(t.region_members), f"{out}/counties")
     write_parquet(geo.municipality_dimension(t.region_members), f"{out}/municipalities")
-    table = _write_and_read(
+    table = write_and_read(
         spark, population.population_by_municipality(t.population_cube, t.region_members, county, year),
         f"{out}/municipality_table",
     )
@@ -66,14 +67,14 @@ def car_ownership_report_job(
     out = out_dir or new_run_dir(spark, "car_ownership_report")
     t = Tables(spark, base_dir)
     munis = geo.municipalities_in_county(t.region_members, county)
-    denom = _write_and_read(
+    denom = write_and_read(
         spark, population.population_by_year(t.population_cube, munis, years), f"{out}/population_by_year"
     )
     snapshot = ownership.rates(ownership.vehicle_counts(t.vehicle_cube, munis, [year]), denom)
     series = ownership.rates(ownership.vehicle_counts(t.vehicle_cube, munis, years), denom).withColumn(
         "year", F.col("year").cast("int")
     )
-    rates = _write_and_read(spark, snapshot, f"{out}/rates_{year}")
+    rates = write_and_read(spark, snapshot, f"{out}/rates_{year}")
     write_parquet(series, f"{out}/rates_series")
     return rates
 
@@ -91,14 +92,14 @@ def all_county_reports(
     """
     out = out_dir or new_run_dir(spark, "all_county_reports")
     t = Tables(spark, base_dir)
-    table = _write_and_read(
+    table = write_and_read(
         spark, population.population_by_municipality(t.population_cube, t.region_members, ALL_COUNTIES, year),
         f"{out}/municipality_tables", ["county_code"],
     )
     counties = geo.county_dimension(t.region_members)
     write_parquet(population.age_distribution_by_county(table, counties), f"{out}/age_distributions", ["county_code"])
     munis = geo.municipalities_in_county(t.region_members, ALL_COUNTIES)
-    denom = _write_and_read(
+    denom = write_and_read(
         spark, population.population_by_year(t.population_cube, munis, years), f"{out}/population_by_year",
         ["county_code"],
     )
@@ -126,7 +127,7 @@ def ingest_cube_metadata(spark: SparkSession, base_dir: str, out_dir: str | None
     docs = Tables(spark, base_dir).cube_metadata
     members = landing.metadata_members(docs).drop("page")
     write_parquet(landing.metadata_quarantine(docs), f"{out}/quarantine")
-    return _write_and_read(spark, members, f"{out}/members")
+    return write_and_read(spark, members, f"{out}/members")
 
 
 def ingest_landed_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,21 +139,21 @@ def ingest_landed_responses(spark: SparkSession, base_dir: str, out_dir: str | N
     responses = Tables(spark, base_dir).landed_responses
     write_parquet(landing.landed_quarantine(responses), f"{out}/quarantine")
     cells = landing.landed_cells(responses).select(*landing.CELL_COLUMNS)
-    return _write_and_read(spark, cells, f"{out}/cells")
+    return write_and_read(spark, cells, f"{out}/cells")
 
 
 def upsert_population_cube(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The population cube with every landed population cell merged in (latest fetch wins)."""
     out = out_dir or new_run_dir(spark, "upsert_population_cube")
     t = Tables(spark, base_dir)
-    return _write_and_read(spark, landings.merged_population_cube(t.population_cube, t.landed_responses), f"{out}/cube")
+    return write_and_read(spark, landings.merged_population_cube(t.population_cube, t.landed_responses), f"{out}/cube")
 
 
 def upsert_vehicle_cube(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The vehicle cube with every landed vehicle cell merged in (latest fetch wins)."""
     out = out_dir or new_run_dir(spark, "upsert_vehicle_cube")
     t = Tables(spark, base_dir)
-    return _write_and_read(spark, landings.merged_vehicle_cube(t.vehicle_cube, t.landed_responses), f"{out}/cube")
+    return write_and_read(spark, landings.merged_vehicle_cube(t.vehicle_cube, t.landed_responses), f"{out}/cube")
 
 
 def refresh_cubes(
@@ -199,9 +200,9 @@ def dashboard_refresh(
         prev_pop = spark.read.parquet(f"{previous_dir}/population_cube")
         prev_veh = spark.read.parquet(f"{previous_dir}/vehicle_cube")
     pop, veh = refresh_cubes(prev_pop, prev_veh, responses)
-    pop = _write_and_read(spark, pop, f"{out}/population_cube")
-    veh = _write_and_read(spark, veh, f"{out}/vehicle_cube")
+    pop = write_and_read(spark, pop, f"{out}/population_cube")
+    veh = write_and_read(spark, veh, f"{out}/vehicle_cube")
     rates = ownership.vehicles_per_capita(
         veh, pop, t.region_members, ALL_COUNTIES, year, PASSENGER_CARS, VEHICLES_IN_USE
     )
-    return _write_and_read(spark, rates, f"{out}/rates_{year}", ["county_code"])
+    return write_and_read(spark, rates, f"{out}/rates_{year}", ["county_code"])

@@ -494,12 +494,14 @@ def stream_population_upsert(spark: SparkSession, base_dir: str, out_dir: str |
     """Apply landed population responses, read as a stream, to the population cube.
 
     Runs the stream until the landed files are consumed (restartable from
-    ``out_dir``'s checkpoints) and returns the merged cube.
+    ``out_dir``'s checkpoints), then writes the merged cube table to
+    ``<out_dir>/cube`` and returns it.
     """
     out = out_dir or new_run_dir(spark, "stream_population_upsert")
     for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "population", out):
         query.awaitTermination()
-    return landings_stream.merged_cube(spark, Tables(spark, base_dir).population_cube, out, "population")
+    cube = landings_stream.merged_cube(spark, Tables(spark, base_dir).population_cube, out, "population")
+    return jobs.write_and_read(spark, cube, f"{out}/cube")
 
 
 def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -507,7 +509,8 @@ def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or new_run_dir(spark, "stream_vehicle_upsert")
     for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "vehicles", out):
         query.awaitTermination()
-    return landings_stream.merged_cube(spark, Tables(spark, base_dir).vehicle_cube, out, "vehicles")
+    cube = landings_stream.merged_cube(spark, Tables(spark, base_dir).vehicle_cube, out, "vehicles")
+    return jobs.write_and_read(spark, cube, f"{out}/cube")
 
 
 def stream_response_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from lanstat.functions.labels import (
 )
 from lanstat.functions.regions import landed_municipality, region_level, subarea_kind, subarea_municipality
 
+# Printed labels, made up for the test, including malformed ones.
 LABELS = [
     (" 0114 Övre Dal", "0114"),
     ("114 Övre Dal", "0114"),
