@@ -129,7 +129,9 @@ def unknown_region_codes(pop: DataFrame, veh: DataFrame, responses: DataFrame, m
     known = members.select("region_code")
     pop_cells = pop.join(known, "region_code", "left_anti").select(*POPULATION_KEY).distinct()
     veh_cells = veh.join(known, "region_code", "left_anti").select(*VEHICLE_KEY).distinct()
-    landed = landing.landed_cells(responses).join(known, "region_code", "left_anti")
+    landed = landing.landed_cells(responses).where(F.col("region_code").isNotNull()).join(
+        known, "region_code", "left_anti"
+    )
     landed_keys = landed.select("response_id", "cell_index", "content_index", "region_code").distinct()
     parts = [
         pop_cells.groupBy("region_code").agg(F.count(F.lit(1)).alias("cells")).withColumn("source", F.lit("population_cube")),
