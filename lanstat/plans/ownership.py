@@ -37,17 +37,21 @@ def vehicle_counts(
     vehicle_code: str = PASSENGER_CARS,
     content_code: str = VEHICLES_IN_USE,
 ) -> DataFrame:
-    """One row per distinct vehicle cell of the chosen municipalities, type and measure."""
+    """One row per distinct vehicle cell of the chosen municipalities, type and measure.
+
+    Cells are filtered by a semi-join on the municipality codes, counted per
+    (code, year), and named afterwards, so the aggregation is keyed by the
+    join key of the rates and its partitioning carries through.
+    """
     cells = select_cells(veh, vehicle_code=vehicle_code, content_code=content_code, year=list(years))
+    codes = dimension(munis.select(F.col("municipality_code").alias("region_code")))
+    counts = cells.join(codes, "region_code", "left_semi").groupBy("region_code", "year").agg(
+        F.max("vehicles").alias("vehicles")
+    )
     names = dimension(munis.withColumnRenamed("municipality_code", "region_code"))
-    return (
-        cells.join(names, "region_code")
-        .groupBy("region_code", "year", *NAMES)
-        .agg(F.max("vehicles").alias("vehicles"))
-        .select(
-            F.col("region_code").alias("municipality_code"), "year",
-            F.lit(vehicle_code).alias("vehicle_code"), "vehicles", *NAMES,
-        )
+    return counts.join(names, "region_code").select(
+        F.col("region_code").alias("municipality_code"), "year",
+        F.lit(vehicle_code).alias("vehicle_code"), "vehicles", *NAMES,
     )
 
 

@@ -46,7 +46,7 @@ from lanstat.operators.cells import (
 )
 from lanstat.operators.geography import FIRST_COUNTY, municipalities_in_county, select_counties
 from lanstat.operators.joins import dimension
-from lanstat.operators.reshape import densify, pivot_longer
+from lanstat.operators.reshape import pivot_longer
 
 NAMES = ["county_code", "county_name", "municipality_name"]
 
@@ -216,22 +216,32 @@ def population_by_year(
     A municipality is observed if it has a selected cell in any of the
     years; it then gets a row for every year.  A year's population is the
     sum of its cells, 0 if it has none, and also 0 if any of them is NULL.
+
+    One aggregation per municipality reads every (year, age band, sex) cell,
+    so the dense year columns are a projection and the only exchange is the
+    aggregation's; names ride along as ``max`` of values fixed by the code.
     """
-    keys = ["region_code", *NAMES, "year"]
-    values = _classes(ages)
-    names = [n for n, _ in values]
+    dims = [("year", list(years)), ("age_code", list(ages)), ("sex_code", list(SEXES))]
+
+    def name(y: str, a: str, s: str) -> str:
+        return f"y{y}" + cell_class(a, s)
+
+    classes = [
+        (name(y, a, s), f"{CLASS_INDEX} = {class_number(dims, (y, a, s))}")
+        for y in years for a in ages for s in SEXES
+    ]
     spread = spread_cells(
-        _cells_with_names(pop, munis, list(years), ages), keys, "population", values, index=_index(ages)
-    )
-    yearly = spread.selectExpr(
-        *keys,
-        f"CAST(CASE WHEN {any_of([has_null(n) for n in names])} THEN 0 ELSE {total(names)} END AS BIGINT)"
-        " AS population",
+        _cells_with_names(pop, munis, list(years), ages), ["region_code"], "population", classes,
+        extra=[f"max({c}) AS {c}" for c in NAMES], index=class_index(dims),
     )
-    dense = densify(yearly, ["region_code", *NAMES], "year", "population", list(years))
+    per_year = {}
+    for y in years:
+        cells = [name(y, a, s) for a in ages for s in SEXES]
+        per_year[y] = f"CAST(CASE WHEN {any_of([has_null(n) for n in cells])} THEN 0 ELSE {total(cells)} END AS BIGINT)"
+    wide = spread.selectExpr("region_code", *NAMES, *[f"{per_year[y]} AS y{y}" for y in years])
+    dense = pivot_longer(wide, ["region_code", *NAMES], [f"y{y}" for y in years], "year", "population", lambda c: c[1:])
     return dense.select(
-        F.col("region_code").alias("municipality_code"), "year",
-        F.col("population").cast("bigint").alias("population"), *NAMES,
+        F.col("region_code").alias("municipality_code"), "year", "population", *NAMES,
     )
 
 
