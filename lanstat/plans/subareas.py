@@ -153,22 +153,46 @@ def total_member_check(pop: DataFrame) -> DataFrame:
 def cube_completeness(pop: DataFrame) -> DataFrame:
     """Per level and year: regions, expected, present, NULL and repeated cells.
 
-    Three aggregations on shrinking data: per cell (copies), per
-    region-year, per level-year.
+    The 54 (age, sex) members of each (region, year, content) are read in
+    one aggregation (see ``spread_cells``), so only one row per region-year
+    and task is shuffled rather than every cell.  Rows whose age or sex code
+    is not one of the 54 members are de-duplicated exactly on their own.
     """
-    per_cell = pop.groupBy(*POPULATION_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.max(F.col("population").isNull()).alias("is_null")
+    ages = (AGE_TOTAL, *ALL_BANDS)
+    sexes = (*SEXES, SEX_TOTAL)
+    dims = [("age_code", list(ages)), ("sex_code", list(sexes))]
+    names = [f"k{n}" for n in range(len(ages) * len(sexes))]
+    classes = [(k, f"{CLASS_INDEX} = {n}") for n, k in enumerate(names)]
+    spread = spread_cells(
+        pop, ["region_code", "year", "content_code"], "population", classes,
+        extra=[f"count_if({CLASS_INDEX} >= 0) AS known_rows"], index=class_index(dims),
+    )
+    known = spread.selectExpr(
+        "region_code", "year",
+        "CAST(" + " + ".join(f"CAST({is_present(k)} AS INT)" for k in names) + " AS BIGINT) AS cells",
+        "CAST(" + " + ".join(f"CAST({has_null(k)} AS INT)" for k in names) + " AS BIGINT) AS nulls",
+        "known_rows AS rows",
+    )
+    odd = (
+        pop.withColumn(CLASS_INDEX, F.expr(class_index(dims)))
+        .where(F.coalesce(F.col(CLASS_INDEX), F.lit(-1)) < 0)
+        .groupBy(*POPULATION_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"), F.max(F.col("population").isNull()).alias("is_null"))
+        .groupBy("region_code", "year")
+        .agg(
+            F.count(F.lit(1)).alias("cells"), F.count_if("is_null").cast("bigint").alias("nulls"),
+            F.sum("copies").alias("rows"),
+        )
     )
-    per_region = per_cell.groupBy("region_code", "year").agg(
-        F.count(F.lit(1)).alias("cells"), F.count_if("is_null").alias("nulls"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
+    per_region = known.unionByName(odd).groupBy("region_code", "year").agg(
+        F.sum("cells").alias("cells"), F.sum("nulls").alias("nulls"), F.sum("rows").alias("rows")
     )
     return per_region.groupBy(region_level("region_code").alias("level"), "year").agg(
         F.count(F.lit(1)).alias("regions"),
         (F.count(F.lit(1)) * 54).alias("expected_cells"),
-        F.sum("cells").alias("present_cells"),
-        F.sum("nulls").alias("null_cells"),
-        F.sum("repeats").alias("repeated_rows"),
+        F.sum("cells").cast("bigint").alias("present_cells"),
+        F.sum("nulls").cast("bigint").alias("null_cells"),
+        F.sum(F.col("rows") - F.col("cells")).cast("bigint").alias("repeated_rows"),
     )
 
 
