@@ -33,7 +33,6 @@ from lanstat.operators.cells import (
     cell_value,
     class_index,
     class_number,
-    distinct_cells,
     has_null,
     is_present,
     select_cells,
@@ -69,6 +68,37 @@ def largest_areas(subareas: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select("rank", "region_code", "municipality_code", "population")
 
 
+def distinct_population_cells(pop: DataFrame, region_filter: Column | None = None) -> DataFrame:
+    """One row per population cell (copies once), without shuffling every cell.
+
+    The 54 (age, sex) members of each (region, year, content) are gathered
+    in one aggregation (see ``spread_cells``) and expanded back to cells, so
+    the shuffle carries one row per region-year and task with its key once,
+    instead of every cell with its full key.  Rows with an age or sex code
+    outside the 54 members are de-duplicated exactly on their own.
+    """
+    cells = pop if region_filter is None else pop.where(region_filter)
+    ages = (AGE_TOTAL, *ALL_BANDS)
+    sexes = (*SEXES, SEX_TOTAL)
+    dims = [("age_code", list(ages)), ("sex_code", list(sexes))]
+    members = [(a, s) for a in ages for s in sexes]
+    classes = [(f"k{class_number(dims, m)}", f"{CLASS_INDEX} = {class_number(dims, m)}") for m in members]
+    spread = spread_cells(cells, ["region_code", "year", "content_code"], "population", classes, index=class_index(dims))
+    structs = ", ".join(
+        f"named_struct('age_code', {sql_text(a)}, 'sex_code', {sql_text(s)}, "
+        f"'present', {is_present(k)}, 'population', {cell_value(k)})"
+        for (a, s), (k, _) in zip(members, classes)
+    )
+    known = spread.selectExpr("region_code", "year", "content_code", f"inline(array({structs}))").where("present")
+    odd = (
+        cells.withColumn(CLASS_INDEX, F.expr(class_index(dims)))
+        .where(F.coalesce(F.col(CLASS_INDEX), F.lit(-1)) < 0)
+        .select(*POPULATION_KEY, "population")
+        .dropDuplicates(list(POPULATION_KEY))
+    )
+    return known.select(*POPULATION_KEY, "population").unionByName(odd)
+
+
 def _child_sums(children: DataFrame, parent: Column, parent_name: str, prefix: str) -> DataFrame:
     """Per parent cell: number of child cells, how many are NULL, sum of the others."""
     return children.groupBy(parent.alias(parent_name), *CELL_DIMS).agg(
@@ -80,10 +110,9 @@ def _child_sums(children: DataFrame, parent: Column, parent_name: str, prefix: s
 
 def subarea_rollup_check(pop: DataFrame) -> DataFrame:
     """Each municipality cell against the sum of its small areas' cells (all members)."""
-    cells = distinct_cells(pop, POPULATION_KEY)
-    areas = _child_sums(cells.where(is_small_area("region_code")), F.substring("region_code", 1, 4),
+    areas = _child_sums(distinct_population_cells(pop, is_small_area("region_code")), F.substring("region_code", 1, 4),
                         "municipality_code", "areas")
-    own = cells.where(is_municipality("region_code")).select(
+    own = distinct_population_cells(pop, is_municipality("region_code")).select(
         F.col("region_code").alias("municipality_code"), *CELL_DIMS, F.col("population").alias("municipality_value")
     )
     return areas.join(own, ["municipality_code", *CELL_DIMS], "left").select(
@@ -94,10 +123,9 @@ def subarea_rollup_check(pop: DataFrame) -> DataFrame:
 
 def county_rollup_check(pop: DataFrame) -> DataFrame:
     """Each county cell against the sum of its municipalities' cells."""
-    cells = distinct_cells(pop, POPULATION_KEY)
-    munis = _child_sums(cells.where(is_municipality("region_code")), parent_county("region_code"),
+    munis = _child_sums(distinct_population_cells(pop, is_municipality("region_code")), parent_county("region_code"),
                         "county_code", "municipalities")
-    county = cells.where(is_county("region_code")).select(
+    county = distinct_population_cells(pop, is_county("region_code")).select(
         F.col("region_code").alias("county_code"), *CELL_DIMS, F.col("population").alias("county_value")
     )
     joined = county.join(munis, ["county_code", *CELL_DIMS], "left")
