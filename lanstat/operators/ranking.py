@@ -6,6 +6,10 @@ task.  Instead the rows are range-partitioned and sorted by the order
 partition's offset is the number of rows in the partitions before it.  The
 offsets table has one row per partition, so its size is bounded by the
 partition count, not by the data, and it is broadcast.
+
+The tagged rows are checkpointed (to the cluster's checkpoint folder)
+before they are used twice, so the row indexes are stored values: both
+uses see the same ones, and the plan below runs once.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanstat.session import ensure_checkpoint_dir
+
 _ROW = "__row_id"
 _PART = "__part"
 _OFFSET = "__offset"
@@ -25,8 +31,9 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     ``order`` must be a total order (end it with a unique key) so positions
     do not depend on partitioning or on which copy of a plan runs.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn(_ROW, F.monotonically_increasing_id())
-    tagged = tagged.withColumn(_PART, F.shiftright(F.col(_ROW), _LOCAL_BITS))
+    tagged = tagged.withColumn(_PART, F.shiftright(F.col(_ROW), _LOCAL_BITS)).checkpoint(eager=True)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFFSET))
