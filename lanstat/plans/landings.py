@@ -65,7 +65,7 @@ def late_landings(responses: DataFrame, late_hours: float = 24.0) -> DataFrame:
 def revision_log(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """Per landed population cell: landings, distinct values, the cube's value, the latest landed
     value (latest fetch, ties by larger response), and whether the latest differs from the cube."""
-    cells = landing.landed_cells(responses).where(F.col("cube") == "population")
+    cells = landing.landed_cells(responses.where(F.col("cube") == "population"))
     key = list(POPULATION_KEY)
     stats = cells.groupBy(*key).agg(
         F.count_distinct("response_id").alias("landings"),
@@ -163,12 +163,12 @@ def hot_municipalities(responses: DataFrame, threshold: float = 0.05) -> DataFra
 def merged_population_cube(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """The population cube with landed cells merged in: latest fetch wins per cell."""
     key = list(POPULATION_KEY)
-    landed = landed_candidates(landing.landed_cells(responses).where(F.col("cube") == "population"), key, "population")
+    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "population")), key, "population")
     return merge_into_stored(pop, landed, key, "population").select(*key, "population", "updated_at")
 
 
 def merged_vehicle_cube(veh: DataFrame, responses: DataFrame) -> DataFrame:
     """The vehicle cube with landed cells merged in: latest fetch wins per cell."""
     key = list(VEHICLE_KEY)
-    landed = landed_candidates(landing.landed_cells(responses).where(F.col("cube") == "vehicles"), key, "vehicles")
+    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "vehicles")), key, "vehicles")
     return merge_into_stored(veh, landed, key, "vehicles").select(*key, "vehicles", "updated_at")

@@ -55,9 +55,13 @@ def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> Str
 def start_cell_log(
     stream: DataFrame, cube: str, out_dir: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the queries that append accepted cells of ``cube`` and all rejects to the logs."""
-    deliveries = landing.parse_responses(distinct_stream_deliveries(stream))
-    cells = landing.cell_values(landing.response_cells(deliveries)).where(F.col("cube") == cube)
+    """Start the queries that append the accepted cells of ``cube`` and its rejects to the logs.
+
+    Copies of a delivery share their cube, so deliveries of other cubes are
+    dropped before anything is parsed.
+    """
+    deliveries = landing.parse_responses(distinct_stream_deliveries(stream.where(F.col("cube") == cube)))
+    cells = landing.cell_values(landing.response_cells(deliveries))
     quarantine = landing.landed_quarantine_of(deliveries)
     return [
         _sink(cells.select(*landing.CELL_COLUMNS), f"{out_dir}/cells", f"{out_dir}/_checkpoints/cells", available_now),
