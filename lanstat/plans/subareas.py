@@ -110,9 +110,10 @@ def _child_sums(children: DataFrame, parent: Column, parent_name: str, prefix: s
 
 def subarea_rollup_check(pop: DataFrame) -> DataFrame:
     """Each municipality cell against the sum of its small areas' cells (all members)."""
-    areas = _child_sums(distinct_population_cells(pop, is_small_area("region_code")), F.substring("region_code", 1, 4),
+    cells = distinct_population_cells(pop, is_small_area("region_code") | is_municipality("region_code"))
+    areas = _child_sums(cells.where(is_small_area("region_code")), F.substring("region_code", 1, 4),
                         "municipality_code", "areas")
-    own = distinct_population_cells(pop, is_municipality("region_code")).select(
+    own = cells.where(is_municipality("region_code")).select(
         F.col("region_code").alias("municipality_code"), *CELL_DIMS, F.col("population").alias("municipality_value")
     )
     return areas.join(own, ["municipality_code", *CELL_DIMS], "left").select(
@@ -123,9 +124,10 @@ def subarea_rollup_check(pop: DataFrame) -> DataFrame:
 
 def county_rollup_check(pop: DataFrame) -> DataFrame:
     """Each county cell against the sum of its municipalities' cells."""
-    munis = _child_sums(distinct_population_cells(pop, is_municipality("region_code")), parent_county("region_code"),
+    cells = distinct_population_cells(pop, is_municipality("region_code") | is_county("region_code"))
+    munis = _child_sums(cells.where(is_municipality("region_code")), parent_county("region_code"),
                         "county_code", "municipalities")
-    county = distinct_population_cells(pop, is_county("region_code")).select(
+    county = cells.where(is_county("region_code")).select(
         F.col("region_code").alias("county_code"), *CELL_DIMS, F.col("population").alias("county_value")
     )
     joined = county.join(munis, ["county_code", *CELL_DIMS], "left")
