@@ -175,7 +175,7 @@ def densify_years(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct cell of sex 1 or 2 split into a men and a women column."""
     pop = Tables(spark, base_dir).population_cube
-    cells = distinct_cells(select_cells(pop, sex_code=list(SEXES)), POPULATION_KEY)
+    cells = subareas.distinct_population_cells(select_cells(pop, sex_code=list(SEXES)))
     return reshape.split_measure(cells, "sex_code", "population", {"men": MEN, "women": WOMEN}).select(
         *POPULATION_KEY, "men", "women"
     )
