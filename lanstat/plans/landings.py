@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanstat.functions.labels import is_digits
 from lanstat.functions.regions import landed_municipality
 from lanstat.operators.cells import distinct_cells
+from lanstat.operators.joins import dimension
 from lanstat.operators.merge import landed_candidates, merge_into_stored
 from lanstat.sources import landing
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY
@@ -72,7 +73,11 @@ def revision_log(pop: DataFrame, responses: DataFrame) -> DataFrame:
         F.count_distinct("value").alias("distinct_values"),
         F.max_by("value", F.struct("fetched_at", "response_id")).alias("latest_value"),
     )
-    cube = distinct_cells(pop, key).select(*key, F.col("population").alias("cube_value"))
+    # Only cube cells that were landed matter: semi-join first, then drop copies.
+    landed_keys = dimension(stats.select(*key))
+    cube = distinct_cells(pop.join(landed_keys, key, "left_semi"), key).select(
+        *key, F.col("population").alias("cube_value")
+    )
     return stats.join(cube, key, "left").select(
         *key, "landings", "distinct_values", "cube_value", "latest_value",
         (~F.col("latest_value").eqNullSafe(F.col("cube_value"))).alias("changed"),
