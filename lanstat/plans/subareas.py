@@ -7,7 +7,7 @@ against their county, total members against their detail members.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanstat.codes import (
@@ -31,6 +31,8 @@ from lanstat.functions.regions import (
 from lanstat.operators.cells import (
     CLASS_INDEX,
     cell_value,
+    sql_text,
+    total,
     class_index,
     class_number,
     has_null,
@@ -262,3 +264,29 @@ def population_change(wide: DataFrame, first: str = "2015", last: str = "2019")
         "region_code", a.alias("y" + first), b.alias("y" + last), change.alias("change"),
         F.try_divide(change.cast("double"), a.cast("double")).alias("relative_change"),
     )
+
+
+def band_growth(pop: DataFrame) -> DataFrame:
+    """Population of each municipality and age band per year, and its change from the year before.
+
+    population sums the band's non-NULL cells of both sexes (NULL when all
+    are NULL); change is NULL when the previous calendar year has no row or
+    either value is NULL.  The window runs over one municipality and band,
+    whose size is the number of years.
+    """
+    cells = select_cells(
+        pop, content_code=POPULATION_CONTENT, sex_code=list(SEXES), age_code=list(ALL_BANDS)
+    ).where(is_municipality("region_code"))
+    classes = [("m", f"sex_code = {sql_text(SEXES[0])}"), ("w", f"sex_code = {sql_text(SEXES[1])}")]
+    spread = spread_cells(cells, ["region_code", "age_code", "year"], "population", classes)
+    per_year = spread.selectExpr(
+        "region_code AS municipality_code", "age_code", "year",
+        f"CASE WHEN {cell_value('m')} IS NULL AND {cell_value('w')} IS NULL THEN NULL "
+        f"ELSE CAST({total(['m', 'w'])} AS BIGINT) END AS population",
+        f"CAST(CAST({has_null('m')} AS INT) + CAST({has_null('w')} AS INT) AS BIGINT) AS null_cells",
+    )
+    by_year = Window.partitionBy("municipality_code", "age_code").orderBy("year")
+    prev_year = F.lag("year").over(by_year)
+    prev_pop = F.lag("population").over(by_year)
+    follows = prev_year.cast("int") == F.col("year").cast("int") - 1
+    return per_year.withColumn("change", F.when(follows, F.col("population") - prev_pop))

@@ -556,3 +556,8 @@ def ownership_change(spark: SparkSession, base_dir: str, first: int = 2015, last
     return series.groupBy("municipality_code", "municipality_name", "county_code").agg(
         a.alias(f"rate_{first}"), b.alias(f"rate_{last}")
     ).withColumn("change", F.col(f"rate_{last}") - F.col(f"rate_{first}"))
+
+
+def band_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population per municipality, age band and year, with the change from the year before."""
+    return subareas.band_growth(Tables(spark, base_dir).population_cube)
