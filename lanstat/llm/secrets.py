@@ -1,0 +1,151 @@
+"""Detection of credentials by patterns and by tests of randomness, in built-in functions only."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanstat.llm.batches import free_name
+
+#: A credential behind its name, its value being group 2.
+ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: What every text with such a name holds, in lower case.
+NAMES = ("passw", "secret", "token", "api_key", "apikey")
+ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
+HEX_KEY = "[0-9a-f]{24,}"
+#: Strings worth testing: 20 characters or more of an encoding's alphabet, letters and digits among them.
+CODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+
+#: Encodings from the narrowest: name, pattern of its alphabet, size, pattern of the alphabet's lower half.
+ENCODINGS = [
+    ("base16", "[0-9a-f]+|[0-9A-F]+", 16, "[0-7]"),
+    ("base32", "[A-Z0-9]+", 36, "[0-9A-H]"),
+    ("base36", "[a-z0-9]+", 36, "[0-9a-h]"),
+    ("base64", ".+", 64, "[+/_0-9A-T-]"),
+]
+KINDS = ("assign", "access", "hex", "random")
+DISMISSED_WRONGLY = 0.01
+
+
+def _places(text: Column, pattern: str, may_match: Column) -> Column:
+    """Matches of ``pattern`` from left to right: array of (first, end, value), in code points.
+
+    The pieces between the matches give their places.
+    """
+    hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    none = F.lit(None).cast("array<struct<first:int,end:int,value:string>>")
+    start = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array()).cast("array<struct<first:int,end:int,value:string>>").alias("found"))
+
+    def step(state: Column, pair: Column) -> Column:
+        first = state["at"] + F.length(pair["gap"])
+        end = first + F.length(pair["hit"])
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(first.alias("first"), end.alias("end"), pair["hit"].alias("value")))).alias("found"))
+
+    pairs = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
+    return F.when(may_match, F.aggregate(pairs, start, step, lambda state: state["found"])).otherwise(start["found"])
+
+
+def _tail(z: Column) -> Column:
+    """Chance that a standard normal exceeds ``z``, by a logistic fit within 0.0002."""
+    z = F.greatest(F.least(z, F.lit(12.0)), F.lit(-12.0))
+    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+
+
+def _by_encoding(value: Column, pick) -> Column:
+    chosen = F.lit(pick(ENCODINGS[-1]))
+    for encoding in reversed(ENCODINGS[:-1]):
+        chosen = F.when(value.rlike(f"^(?:{encoding[1]})$"), F.lit(pick(encoding))).otherwise(chosen)
+    return chosen
+
+
+def randomness(value: Column) -> Column:
+    """How well ``value`` agrees with random characters of its encoding: a p-value.
+
+    Three tests, of which the worst counts: chi-squared uniformity over the
+    alphabet, the number of runs in its lower and upper half, and the
+    correlation of neighbouring characters.
+    """
+    n = F.length(value).cast("double")
+    letters = F.split(value, "")
+    size = _by_encoding(value, lambda e: float(e[2]))
+    squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0)))
+    free, chi = size - 1, size / n * squares - n
+    uniform = _tail((F.cbrt(F.greatest(chi, F.lit(0.0)) / free) - 1 + 2 / (9 * free)) / F.sqrt(2 / (9 * free)))
+    halves = F.regexp_replace(value, _by_encoding(value, lambda e: e[3]), F.lit("."))
+    low = n - F.length(F.replace(halves, F.lit("."), F.lit("")))
+    runs = 1.0 + F.regexp_count(halves, F.lit(r"(?<=\.)(?=[^.])|(?<=[^.])(?=\.)"))
+    mixed = 2 * low * (n - low)
+    spread = F.sqrt(F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(1e-9)))
+    even = 2 * _tail(F.abs(runs - 1 - mixed / n) / spread)
+    codes = F.transform(letters, lambda c: F.ascii(c).cast("double"))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+    mean = total(codes) / n
+    around = F.greatest(total(F.transform(codes, lambda x: (x - mean) * (x - mean))), F.lit(1e-9))
+    nearby = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean))
+    apart = 2 * _tail(F.abs(total(nearby) / around + 1 / n) * F.sqrt(n))
+    return F.least(F.lit(1.0), 3 * F.least(uniform, even, apart))
+
+
+def _random(tested: Column) -> Column:
+    """Of (first, end, p) triples, those whose randomness stands.
+
+    Strings are dismissed by the Benjamini-Hochberg rule, so that at most a
+    share of DISMISSED_WRONGLY of a text's dismissed strings is random.  A
+    string's share of that allowance follows its length, since short strings
+    can tell little.
+    """
+    count = F.size(tested)
+    lengths = F.aggregate(tested, F.lit(0.0), lambda total, t: total + t["end"] - t["first"])
+    own = lambda t: t["p"] * lengths / ((t["end"] - t["first"]) * count)
+    ranked = F.array_sort(F.transform(tested, own))
+    passed = F.filter(F.transform(ranked, lambda p, k: F.when(p <= DISMISSED_WRONGLY * (k + 1) / count, p)), lambda p: p.isNotNull())
+    bar = F.coalesce(F.array_max(passed), F.lit(-1.0))
+    return F.filter(tested, lambda t: own(t) > bar)
+
+
+def with_secrets(df: DataFrame, text: str = "text", name: str = "secrets") -> DataFrame:
+    """Add ``name``: an array of (first, rank, end), by place; ``KINDS[rank]`` is the kind.
+
+    Places are in characters from 0, the end exclusive.  Pattern kinds may
+    overlap one another; a random string is added only where no pattern
+    matched.  A null or empty text has an empty array.
+    """
+    whole, low = F.coalesce(F.col(text), F.lit("")), F.lower(F.coalesce(F.col(text), F.lit("")))
+    named = low.contains(NAMES[0])
+    for other in NAMES[1:]:
+        named = named | low.contains(other)
+    raw, known, tested = (free_name(df, n) for n in ("raw_hits", "known_hits", "tested_hits"))
+    as_span = lambda rank: lambda m: F.struct(m["first"].alias("first"), F.lit(rank).alias("rank"), m["end"].alias("end"))
+    found = df.withColumn(
+        raw,
+        F.struct(
+            F.filter(_places(whole, ASSIGNED, named), lambda m: F.length(F.regexp_extract(m["value"], ASSIGNED, 2)) >= 6).alias("assign"),
+            _places(whole, ACCESS_KEY, whole.contains("AKIA")).alias("access"),
+            _places(whole, HEX_KEY, whole.rlike(HEX_KEY)).alias("hex"),
+            _places(whole, CODED, whole.rlike(CODED)).alias("coded"),
+        ),
+    )
+    kinds = [F.transform(F.col(raw)[k], as_span(rank)) for rank, k in enumerate(KINDS[:3])]
+    found = found.withColumn(known, F.concat(*kinds))
+    apart = F.filter(F.col(raw)["coded"], lambda m: ~F.exists(F.col(known), lambda k: (k["first"] < m["end"]) & (m["first"] < k["end"])))
+    found = found.withColumn(tested, F.transform(apart, lambda m: F.struct(m["first"].alias("first"), m["end"].alias("end"), randomness(m["value"]).alias("p"))))
+    spans = F.array_sort(F.concat(F.col(known), F.transform(_random(F.col(tested)), as_span(3))))
+    return found.withColumn(name, F.when((F.size(known) > 0) | (F.size(tested) > 0), spans).otherwise(F.col(known))).drop(raw, known, tested)
+
+
+def written(spans: Column) -> Column:
+    """Spans as text: kind:first:end, joined by commas."""
+    kind = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1)
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["first"], s["end"])), ",")
+
+
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with each span, or stretch of overlapping spans, replaced by ``mark``; unchanged without spans."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        ahead = F.concat(state["out"], F.substring(text, state["at"] + 1, span["first"] - state["at"]), F.lit(mark))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["first"] >= state["at"], ahead).otherwise(state["out"]).alias("out"))
+
+    done = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
