@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanstat.llm import licenses, packing, secrets, sharding
+from lanstat.llm import credentials, decontamination, embedding_dedup, licenses, packing, quality, sharding, shingle_join, toxicity
 from lanstat.llm import token_counts as counts
+from lanstat.llm.samples import held_out
 
 SHARDS = 40
 TOKENS = 2048
+TOXIC = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,11 +54,11 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document: counts by pattern, a digest of their places, and all places."""
-    found = secrets.with_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    found = credentials.with_secrets(table(spark, folder, "documents").select("doc_id", "text"))
     of = lambda rank: F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
     known = F.filter("secrets", lambda s: s["rank"] < 3)
     return found.select(
-        "doc_id", of(0).alias("n_assign"), of(1).alias("n_access"), of(2).alias("n_hex"), F.sha2(secrets.written(known), 256).alias("base_sha256"), secrets.written(F.col("secrets")).alias("spans")
+        "doc_id", of(0).alias("n_assign"), of(1).alias("n_access"), of(2).alias("n_hex"), F.sha2(credentials.written(known), 256).alias("base_sha256"), credentials.written(F.col("secrets")).alias("spans")
     )
 
 
@@ -64,3 +66,34 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of 2,048 tokens: one row per piece, with a checksum of its ids."""
     pieces = packing.pack(table(spark, folder, "documents"), vocabulary(), size=TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of the same label: links and class of each vector."""
+    return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; every third document is kept from fitting."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs, table(spark, folder, "labels")), "score")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; every third document is kept from fitting."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.with_quality(docs, quality.fit(docs, table(spark, folder, "labels")), "score")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents: classes of texts whose three-word shingles agree to 90 %."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, exact or lightly edited: one row for each document and item."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.with_passages(docs, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("passages")).select("doc_id", F.col("id").alias("item_id"), "edits")

@@ -53,7 +53,7 @@ class Toxicity:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, total))))
 
 
-def fit_rows(rows: list[set[bytes]], labels: list[int], fairness: float = 10.0, steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> Toxicity:
+def fit_rows(rows: list[set[bytes]], labels: list[int], fairness: float = 10.0, steps: int = 600, rate: float = 0.1, decay: float = 1e-4) -> Toxicity:
     """Logistic regression on feature sets, with a penalty on what swapping identity terms changes.
 
     Each row that mentions a group gets a twin for each other group of its
