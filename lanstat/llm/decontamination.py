@@ -21,13 +21,13 @@ from lanstat.llm.batches import texts_as_bytes
 from lanstat.llm.shingle_join import mix, word_hashes
 
 SIZES = (16, 32, 64, 128)  # window sizes; an item takes the largest that it fills
-SAMPLES, SYMBOLS = 12, 6  # repetitions, and steps that each compares
+SAMPLES, SYMBOLS = 32, 12  # repetitions, and steps that each compares
 ITEMS = 20_000  # benchmark items that one search holds
 _TEXTS = 1 << 20  # bytes of text that a task searches at once
 _BITS = 22
 _RNG = np.random.RandomState(23)
 _MOVES = _RNG.randint(0, 2, (SIZES[-1], 256)).astype(np.int32)
-_STEPS = {size: np.sort(_RNG.randint(0, size, (SAMPLES, SYMBOLS)), axis=1) for size in SIZES}
+_STEPS = {size: np.sort(_RNG.randint(size // 8, size, (SAMPLES, SYMBOLS)), axis=1) for size in SIZES}
 #: Words are runs of digits, letters and all characters beyond ASCII; A-Z count as a-z.
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _GAP = b" " * SIZES[-1]
