@@ -15,6 +15,13 @@ def texts_as_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that makes much of each row."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not have yet (Spark ignores case in names)."""
     taken = {c.lower() for c in df.columns}

@@ -14,10 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanstat.llm.batches import broadcast_if_small, runs, texts_as_bytes
+from lanstat.llm.batches import broadcast_if_small, runs, slices, texts_as_bytes
 from lanstat.llm.components import components
 from lanstat.llm.embedding_dedup import spanning
 from lanstat.session import ensure_checkpoint_dir
@@ -81,15 +81,16 @@ def _sizes(percent: int) -> list[int]:
 def marks(found: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
     """(size class, marks that a similar set must share, marks) for each class that the set takes part in.
 
-    In a class, similar sets differ in ``apart`` shingles at most.  The order
-    is cut into ``apart + 2`` fragments, so two fragments at least are equal in
-    both sets.  A mark stands for a fragment's content.
+    In a class, similar sets differ in ``apart`` shingles at most, and each
+    spoils one fragment of the order at most.  So of a quarter more fragments
+    than that, a fifth are equal in both sets.  A mark stands for a fragment's
+    content.
     """
     ends, size, out = _sizes(percent), len(found), []
     own = bisect_left(ends, size)
     for c in (own, own + 1) if size * 100 >= percent * ends[own] else (own,):
         apart = (100 - percent) * 2 * ends[c] // (100 + percent)
-        pieces = apart + 2
+        pieces = apart + apart // 4 + 2
         at = ((found >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         salt = np.uint64((c * _BASE) & (2**64 - 1))
@@ -98,7 +99,7 @@ def marks(found: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
         if need < 1:  # so few fragments have shingles that equal ones may all be empty: those count as content here
             empty = np.setdiff1d(np.arange(pieces, dtype=np.uint64), at[first])
             content, need = np.concatenate([content, mix(empty + salt + np.uint64(1 << 50))]), 1
-        out.append((c, min(need, 2), content))
+        out.append((c, need, content))
     return out
 
 
@@ -122,7 +123,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _describe(words: int, percent: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, prints, bands = [], [], []
             for text in texts_as_bytes(batch.column(1)):
                 found = shingles(text, words)
@@ -164,8 +165,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     Rows that share a key count as one document; a row without a key links
     with nothing and has no component.
 
-    Equal sets count once until the end.  Sets that share too few marks with
-    others drop out; the rest form groups of candidates.  Within a group only
+    Equal sets count once until the end.  Similar sets share ``need`` marks, so
+    they still meet when each leaves out its ``need - 1`` most frequent ones:
+    widespread passages bring no strangers together, and sets that share too
+    few marks drop out.  The rest form groups of candidates.  Within a group only
     sets of similar sizes are compared, BLOCK by BLOCK, and only a spanning
     tree of their links leaves the task.
     """
@@ -176,22 +179,27 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     described = source.mapInArrow(_describe(words, percent), f"id {kind}, n long, print long, {band.format(0)}, {band.format(1)}").checkpoint()
     able = described.where(F.col("id").isNotNull() & F.col("print").isNotNull())
 
-    entries = able.select("print", F.inline(F.array(*(F.struct(F.col(f"band{k}").alias("band"), F.col(f"need{k}").alias("need"), F.col(f"marks{k}").alias("marks")) for k in (0, 1)))))
+    classes = able.groupBy("print", "n").agg(F.min("id").alias("id")).checkpoint()
+    copies = able.select("print", "n", F.col("id").alias("copy")).join(classes, ["print", "n"]).where("copy > id").select(F.col("copy").alias("id")).distinct()
+    entries = able.join(broadcast_if_small(copies), "id", "left_anti").select("print", F.inline(F.array(*(F.struct(F.col(f"band{k}").alias("band"), F.col(f"need{k}").alias("need"), F.col(f"marks{k}").alias("marks")) for k in (0, 1)))))
     entries = entries.select("print", "band", "need", F.explode("marks").alias("mark"))
-    shared = entries.groupBy("mark").agg(F.min("print").alias("least"), F.max("print").alias("most")).where("least < most").select("mark", "least")
-    hits = entries.join(broadcast_if_small(shared), "mark").distinct()
-    hits = hits.checkpoint()
-    close = hits.groupBy("print", "band", "need").agg(F.count(F.lit(1)).alias("n")).where("n >= need").select("print", "band")
-    groups = components(hits.join(close, ["print", "band"]).select(F.col("print").alias("a"), F.col("least").alias("b")))
+    # Which marks occur twice is counted on their first 40 bits: short rows, and a chance match only keeps a mark more.
+    brief = F.shiftrightunsigned("mark", 24).alias("brief")
+    shared = entries.groupBy(brief).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    hits = entries.withColumn("brief", brief).join(broadcast_if_small(shared, most=3_000_000), "brief").distinct()
+    own = Window.partitionBy("print", "band")
+    rare = hits.withColumns({"rank": F.row_number().over(own.orderBy("times", "mark")), "all": F.count(F.lit(1)).over(own)}).where("rank <= all - need + 1")
+    rare = rare.select("mark", "print").checkpoint()
+    meeting = rare.groupBy("mark").agg(F.min("print").alias("least"))
+    groups = components(rare.join(meeting, "mark").select(F.col("print").alias("a"), F.col("least").alias("b")))
 
-    classes = able.groupBy("print", "n").agg(F.min("id").alias("id")).checkpoint()
     step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + F.lit(1e-9)).cast("int")
     members = groups.join(classes, F.col("node") == F.col("print")).select("id", "component", F.explode(F.array(step, step - 1)).alias("step"))
     sizes = members.groupBy("component", "step").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     places = members.join(sizes, ["component", "step"]).groupBy("id").agg(F.collect_list(F.struct("component", "step", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))).alias("places"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = pa.array([shingles(t, words).tobytes() for t in texts_as_bytes(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("places"), found], ["id", "places", "found"])
 
