@@ -19,7 +19,6 @@ from lanstat.functions.regions import (
     is_municipality,
     parent_county,
 )
-from lanstat.operators.joins import dimension
 from lanstat.operators.ranking import with_position
 
 
@@ -91,7 +90,7 @@ def municipalities_in_county(members: DataFrame, county=FIRST_COUNTY) -> DataFra
     Columns: municipality_code, municipality_name, county_code, county_name.
     With ``county=None`` every municipality whose county is listed.
     """
-    chosen = dimension(select_counties(members, county))
+    chosen = select_counties(members, county)
     return municipalities(members).join(chosen, "county_code").select(
         "municipality_code", "municipality_name", "county_code", "county_name"
     )
@@ -99,9 +98,7 @@ def municipalities_in_county(members: DataFrame, county=FIRST_COUNTY) -> DataFra
 
 def cells_of_county(cube: DataFrame, members: DataFrame, county=FIRST_COUNTY) -> DataFrame:
     """Cells of a cube whose region is a municipality of the chosen county (a semi-join)."""
-    munis = dimension(
-        municipalities_in_county(members, county).select(F.col("municipality_code").alias("region_code"))
-    )
+    munis = municipalities_in_county(members, county).select(F.col("municipality_code").alias("region_code"))
     return cube.join(munis, "region_code", "left_semi")
 
 
@@ -111,10 +108,8 @@ def attach_geography(fact: DataFrame, members: DataFrame, code: str = "region_co
     Both are left joins by code, so a row without a matching member (a
     retired code, say) is kept with NULL names.
     """
-    county_names = dimension(county_dimension(members))
-    muni_names = dimension(
-        municipalities(members).select(F.col("municipality_code").alias(code), "municipality_name")
-    )
+    county_names = county_dimension(members)
+    muni_names = municipalities(members).select(F.col("municipality_code").alias(code), "municipality_name")
     return (
         fact.withColumn("county_code", parent_county(code))
         .join(county_names, "county_code", "left")

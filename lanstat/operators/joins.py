@@ -12,12 +12,5 @@ rows while a plan is being built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 # Broadcast limit the reports are planned for (estimated or measured bytes).
 BROADCAST_THRESHOLD = "64MB"
-
-
-def dimension(dim: DataFrame) -> DataFrame:
-    """Mark a join side as a dimension: the planner's size check decides on broadcasting."""
-    return dim

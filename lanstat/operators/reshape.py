@@ -80,8 +80,8 @@ def densify(
 
 
 def sum_across(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Sum every listed column per key, each keeping its name."""
-    return df.groupBy(*key).agg(*[F.sum(c).alias(c) for c in columns])
+    """Sum every listed column per key, each keeping its name; NULL when any of a group's values is."""
+    return df.groupBy(*key).agg(*[sum_all_or_null(c).alias(c) for c in columns])
 
 
 def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -68,7 +68,7 @@ def car_ownership_report_job(
     t = Tables(spark, base_dir)
     munis = geo.municipalities_in_county(t.region_members, county)
     denom = write_and_read(
-        spark, population.population_by_year(t.population_cube, munis, years), f"{out}/population_by_year"
+        spark, population.population_by_year(t.population_cube, munis, sorted({*years, year})), f"{out}/population_by_year"
     )
     snapshot = ownership.rates(ownership.vehicle_counts(t.vehicle_cube, munis, [year]), denom)
     series = ownership.rates(ownership.vehicle_counts(t.vehicle_cube, munis, years), denom).withColumn(
@@ -100,7 +100,7 @@ def all_county_reports(
     write_parquet(population.age_distribution_by_county(table, counties), f"{out}/age_distributions", ["county_code"])
     munis = geo.municipalities_in_county(t.region_members, ALL_COUNTIES)
     denom = write_and_read(
-        spark, population.population_by_year(t.population_cube, munis, years), f"{out}/population_by_year",
+        spark, population.population_by_year(t.population_cube, munis, sorted({*years, year})), f"{out}/population_by_year",
         ["county_code"],
     )
     snapshot = ownership.rates(ownership.vehicle_counts(t.vehicle_cube, munis, [year]), denom)

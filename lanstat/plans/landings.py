@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lanstat.functions.labels import is_digits
 from lanstat.functions.regions import landed_municipality
 from lanstat.operators.cells import distinct_cells
-from lanstat.operators.joins import dimension
 from lanstat.operators.merge import landed_candidates, merge_into_stored
 from lanstat.sources import landing
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY
@@ -74,7 +73,7 @@ def revision_log(pop: DataFrame, responses: DataFrame) -> DataFrame:
         F.max_by("value", F.struct("fetched_at", "response_id")).alias("latest_value"),
     )
     # Only cube cells that were landed matter: semi-join first, then drop copies.
-    landed_keys = dimension(stats.select(*key))
+    landed_keys = stats.select(*key)
     cube = distinct_cells(pop.join(landed_keys, key, "left_semi"), key).select(
         *key, F.col("population").alias("cube_value")
     )
@@ -102,7 +101,9 @@ def members_diff(docs: DataFrame) -> DataFrame:
     over members.
     """
     m = landing.metadata_members(docs).where(F.col("page").isNull())
-    fetches = m.select("cube", "variable_code", "doc_id", "fetched_at").distinct()
+    # From the variables, not their members: an empty member list is a fetch too.
+    accepted = landing.metadata_variables(docs).where(F.col("problem").isNull() & F.col("page").isNull())
+    fetches = accepted.select("cube", F.col("var.code").alias("variable_code"), "doc_id", "fetched_at").distinct()
     seq = Window.partitionBy("cube", "variable_code").orderBy("fetched_at", "doc_id")
     pairs = fetches.select(
         "cube", "variable_code", "doc_id", F.lag("doc_id").over(seq).alias("previous_doc"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lanstat.codes import ADULT_BANDS, PASSENGER_CARS, REPORT_YEAR, SERIES_YEARS, VEHICLES_IN_USE
 from lanstat.operators.cells import select_cells
 from lanstat.operators.geography import FIRST_COUNTY, county_dimension, municipalities, municipalities_in_county
-from lanstat.operators.joins import dimension
 from lanstat.plans.population import NAMES, population_by_year
 
 RATE_COLUMNS = [
@@ -44,11 +43,11 @@ def vehicle_counts(
     join key of the rates and its partitioning carries through.
     """
     cells = select_cells(veh, vehicle_code=vehicle_code, content_code=content_code, year=list(years))
-    codes = dimension(munis.select(F.col("municipality_code").alias("region_code")))
+    codes = munis.select(F.col("municipality_code").alias("region_code"))
     counts = cells.join(codes, "region_code", "left_semi").groupBy("region_code", "year").agg(
         F.max("vehicles").alias("vehicles")
     )
-    names = dimension(munis.withColumnRenamed("municipality_code", "region_code"))
+    names = munis.withColumnRenamed("municipality_code", "region_code")
     return counts.join(names, "region_code").select(
         F.col("region_code").alias("municipality_code"), "year",
         F.lit(vehicle_code).alias("vehicle_code"), "vehicles", *NAMES,
@@ -78,11 +77,11 @@ def vehicles_per_capita(
 ) -> DataFrame:
     """Rate per municipality of a county for one year (``county=None``: all counties).
 
-    The denominator is the dense 5-year population, so a municipality
-    observed in another of ``years`` but not this one has population 0.
+    The denominator is the dense population of ``years`` and ``year``, so a
+    municipality observed in another of them but not this one has population 0.
     """
     munis = municipalities_in_county(members, county)
-    population = population_by_year(pop, munis, years, ages)
+    population = population_by_year(pop, munis, sorted({*years, str(year)}), ages)
     return rates(vehicle_counts(veh, munis, [year], vehicle_code, content_code), population)
 
 
@@ -122,7 +121,7 @@ def county_car_ownership(municipal_rates: DataFrame, members: DataFrame) -> Data
         F.sum(F.when(both, F.col("population"))).alias("population"),
     )
     return (
-        sums.join(dimension(county_dimension(members)), "county_code", "left")
+        sums.join(county_dimension(members), "county_code", "left")
         .withColumn("vehicles_per_capita", ratio("vehicles", "population"))
         .select("county_code", "county_name", "municipalities", "vehicles", "population", "vehicles_per_capita")
     )
@@ -153,7 +152,7 @@ def dashboard_rates_by_name(
     from lanstat.plans.population import adult_cells
 
     munis = municipalities_in_county(members, county)
-    codes = dimension(munis.select(F.col("municipality_code").alias("region_code")))
+    codes = munis.select(F.col("municipality_code").alias("region_code"))
     cells = adult_cells(pop, list(years), ages).join(codes, "region_code", "left_semi")
     label = trim_leading_space("region_label")
     per_label = (
@@ -170,8 +169,8 @@ def dashboard_rates_by_name(
     named = longp.withColumn("municipality_code", code_from_label("label")).where(
         F.col("municipality_code").isNotNull()
     ).join(
-        dimension(municipalities(members).select(
-            F.col("municipality_code"), F.col("municipality_name").alias("population_name"))),
+        municipalities(members).select(
+            F.col("municipality_code"), F.col("municipality_name").alias("population_name")),
         "municipality_code", "left",
     )
     cars = (

@@ -45,7 +45,6 @@ from lanstat.operators.cells import (
     total,
 )
 from lanstat.operators.geography import FIRST_COUNTY, municipalities_in_county, select_counties
-from lanstat.operators.joins import dimension
 from lanstat.operators.reshape import pivot_longer
 
 NAMES = ["county_code", "county_name", "municipality_name"]
@@ -76,7 +75,7 @@ def adult_cells(pop: DataFrame, years, ages: Sequence[str] = ADULT_BANDS) -> Dat
 def _cells_with_names(pop: DataFrame, munis: DataFrame, years, ages: Sequence[str]) -> DataFrame:
     """Selected cells of the chosen municipalities, carrying both names (one dimension join)."""
     cells = adult_cells(pop, years, ages).where(is_municipality("region_code"))
-    names = dimension(munis.withColumnRenamed("municipality_code", "region_code"))
+    names = munis.withColumnRenamed("municipality_code", "region_code")
     return cells.join(names, "region_code")
 
 
@@ -176,8 +175,10 @@ def age_distribution(
     """One row per age band: the band column summed over a county's municipality table.
 
     Exactly one row per band, 0 when the table is empty; county_code is
-    NULL for an unknown county.
+    NULL for an unknown county.  ``county=None`` gives every county its bands.
     """
+    if county is None:
+        return age_distribution_by_county(table, select_counties(members, None), ages)
     code = select_counties(members, county).select(F.min("county_code")).scalar()
     labels = [band_label(a) for a in ages]
     totals = table.agg(*[

@@ -10,7 +10,6 @@ from lanstat.functions.regions import is_municipality
 from lanstat.functions.text import comparable_name
 from lanstat.operators.cells import distinct_cells, select_cells, sql_text
 from lanstat.operators.geography import municipalities
-from lanstat.operators.joins import dimension
 from lanstat.plans.ownership import ratio
 from lanstat.plans.population import adult_population_sums
 from lanstat.sources.tables import VEHICLE_KEY
@@ -18,7 +17,7 @@ from lanstat.sources.tables import VEHICLE_KEY
 
 def labelled_cells(veh: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Distinct vehicle cells with the vehicle type's name beside its code (NULL if unknown)."""
-    types = dimension(vehicle_types.select("vehicle_code", "vehicle_name"))
+    types = vehicle_types.select("vehicle_code", "vehicle_name")
     return distinct_cells(veh, VEHICLE_KEY).join(types, "vehicle_code", "left").select(
         "region_code", "region_label", "vehicle_code", "vehicle_name", "content_code", "year", "vehicles"
     )
@@ -55,7 +54,7 @@ def vehicle_mix_share(veh: DataFrame, vehicle_types: DataFrame, content_code: st
             "region_code", "year", "aggregate(cells, 0L, (acc, c) -> acc + c.vehicles) AS total", "inline(cells)"
         )
     )
-    types = dimension(vehicle_types.select("vehicle_code", "vehicle_name"))
+    types = vehicle_types.select("vehicle_code", "vehicle_name")
     return cells.join(types, "vehicle_code", "left").select(
         "region_code", "year", "vehicle_code", "vehicle_name", "vehicles",
         F.col("total").cast("bigint").alias("total"), ratio("vehicles", "total").alias("share"),
@@ -86,11 +85,9 @@ def vehicle_label_mismatch(veh: DataFrame, members: DataFrame) -> DataFrame:
     ).distinct()
     munis = municipalities(members)
     shared = munis.groupBy("municipality_name").agg((F.count(F.lit(1)) - 1).alias("shared_name"))
-    names = dimension(
-        munis.join(shared, "municipality_name").select(
+    names = munis.join(shared, "municipality_name").select(
             F.col("municipality_code").alias("region_code"), "municipality_name", "shared_name"
         )
-    )
     joined = pairs.join(names, "region_code", "left")
     differs = F.col("municipality_name").isNull() | (F.col("vehicle_label") != F.col("municipality_name"))
     return joined.where(differs).select(

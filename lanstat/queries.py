@@ -9,6 +9,8 @@ and the 14 age bands from 15 up.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from lanstat.operators import approx, reshape, trends, views
 from lanstat.operators import geography as geo
 from lanstat.operators.cells import distinct_cells, select_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
-from lanstat.operators.joins import dimension
 from lanstat.operators.ranking import with_position
 from lanstat.plans import analysis, jobs, landings, ownership, population, subareas, vehicles
 from lanstat.session import new_run_dir
@@ -133,7 +134,7 @@ def cube_slice(spark: SparkSession, base_dir: str, county_code: str = "01") -> D
     munis = geo.municipalities(t.region_members).where(F.col("county_code") == county_code)
     cells = population.adult_cells(t.population_cube, list(SERIES_YEARS))
     return cells.join(
-        dimension(munis.select(F.col("municipality_code").alias("region_code"))), "region_code", "left_semi"
+        munis.select(F.col("municipality_code").alias("region_code")), "region_code", "left_semi"
     )
 
 
@@ -381,7 +382,8 @@ def population_change(spark: SparkSession, base_dir: str) -> DataFrame:
 def ownership_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares trend of each municipality's cars per adult over 2015-2019."""
     t = Tables(spark, base_dir)
-    series = ownership.vehicles_per_capita_series(t.vehicle_cube, t.population_cube, t.region_members, ALL_COUNTIES)
+    years = sorted({*SERIES_YEARS, str(first), str(last)})
+    series = ownership.vehicles_per_capita_series(t.vehicle_cube, t.population_cube, t.region_members, ALL_COUNTIES, years)
     fit = trends.linear_trend(series, "municipality_code", "year", "vehicles_per_capita", 2019)
     return fit.select("municipality_code", "points", "slope", F.col("fitted").alias("fitted_2019"))
 
@@ -494,14 +496,14 @@ def stream_population_upsert(spark: SparkSession, base_dir: str, out_dir: str |
     """Apply landed population responses, read as a stream, to the population cube.
 
     Runs the stream until the landed files are consumed (restartable from
-    ``out_dir``'s checkpoints), then writes the merged cube table to
-    ``<out_dir>/cube`` and returns it.
+    ``out_dir``'s checkpoints), then writes the merged cube table to a folder
+    of its own below ``<out_dir>/cubes`` and returns it.
     """
     out = out_dir or new_run_dir(spark, "stream_population_upsert")
     for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "population", out):
         query.awaitTermination()
     cube = landings_stream.merged_cube(spark, Tables(spark, base_dir).population_cube, out, "population")
-    return jobs.write_and_read(spark, cube, f"{out}/cube")
+    return jobs.write_and_read(spark, cube, f"{out}/cubes/{uuid.uuid4().hex}")
 
 
 def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -510,7 +512,7 @@ def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
     for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "vehicles", out):
         query.awaitTermination()
     cube = landings_stream.merged_cube(spark, Tables(spark, base_dir).vehicle_cube, out, "vehicles")
-    return jobs.write_and_read(spark, cube, f"{out}/cube")
+    return jobs.write_and_read(spark, cube, f"{out}/cubes/{uuid.uuid4().hex}")
 
 
 def stream_response_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -550,7 +552,8 @@ def dependency_ratio(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR
 def ownership_change(spark: SparkSession, base_dir: str, first: int = 2015, last: int = 2019) -> DataFrame:
     """Change in cars per adult between two years, per municipality of every county."""
     t = Tables(spark, base_dir)
-    series = ownership.vehicles_per_capita_series(t.vehicle_cube, t.population_cube, t.region_members, ALL_COUNTIES)
+    years = sorted({*SERIES_YEARS, str(first), str(last)})
+    series = ownership.vehicles_per_capita_series(t.vehicle_cube, t.population_cube, t.region_members, ALL_COUNTIES, years)
     a = F.max(F.when(F.col("year") == first, F.col("vehicles_per_capita")))
     b = F.max(F.when(F.col("year") == last, F.col("vehicles_per_capita")))
     return series.groupBy("municipality_code", "municipality_name", "county_code").agg(

@@ -36,6 +36,7 @@ def build_session(app_name: str = "lanstat", master: str | None = None) -> Spark
         .config("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLD)
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", BROADCAST_THRESHOLD)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

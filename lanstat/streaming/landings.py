@@ -1,9 +1,8 @@
 """Landed responses as a stream: cell log, quarantine, cube upserts and quality counts.
 
-The stream reads landing files in arrival order.  Repeated deliveries are
-exact copies, landed at the same instant, so they are dropped with
-``dropDuplicatesWithinWatermark`` on ``response_id`` over a ``landed_at``
-watermark: the de-duplication state only covers the watermark delay.
+The stream keeps every delivery, however late or out of order its file
+arrives: there is no watermark to drop rows behind.  Repeated deliveries are
+exact copies, so the logs may hold them twice and readers count them once.
 
 Each output is a Parquet file sink with its own checkpoint.  The file sink
 records committed files per micro-batch, so a query stopped at any point
@@ -27,23 +26,15 @@ from lanstat.operators.merge import landed_candidates, merge_into_stored
 from lanstat.sources import landing
 from lanstat.sources.tables import POPULATION_KEY, SCHEMAS, VEHICLE_KEY
 
-# Copies of a delivery land together; a day covers any replay of the landing step.
-DEDUP_DELAY = "1 day"
+def landed_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landed-response files of ``folder`` matching ``pattern``.
 
-
-def landed_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landed-response files of ``folder`` matching ``pattern``, a file per batch."""
-    return (
-        spark.readStream.schema(SCHEMAS["landed_responses"])
-        .option("basePath", folder)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{folder.rstrip('/')}/{pattern}")
-    )
-
-
-def distinct_stream_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries (same response_id) within the landing watermark."""
-    return stream.withWatermark("landed_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["response_id"])
+    A batch takes all files that wait, or ``max_files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS["landed_responses"]).option("basePath", folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -60,7 +51,7 @@ def start_cell_log(
     Copies of a delivery share their cube, so deliveries of other cubes are
     dropped before anything is parsed.
     """
-    deliveries = landing.parse_responses(distinct_stream_deliveries(stream.where(F.col("cube") == cube)))
+    deliveries = landing.parse_responses(stream.where(F.col("cube") == cube))
     cells = landing.cell_values(landing.response_cells(deliveries))
     quarantine = landing.landed_quarantine_of(deliveries)
     return [
@@ -76,15 +67,20 @@ def merged_cube(spark: SparkSession, cube: DataFrame, out_dir: str, kind: str) -
     return merge_into_stored(cube, landed_candidates(log, key, value), key, value).select(*key, value, "updated_at")
 
 
+def quarantine_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejects logged in ``out_dir``, each once."""
+    return spark.read.parquet(f"{out_dir}/quarantine").distinct()
+
+
 def start_quality_log(stream: DataFrame, out_dir: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start the queries behind the streaming quality counts.
 
     One log has a row per landed row (for the repeat count); the other a
-    row per distinct delivery with its accepted and rejected cells and
+    row per delivery, copies included, with its accepted and rejected cells and
     missing values.
     """
     rows = stream.select("response_id", "cube")
-    deliveries = landing.parse_responses(distinct_stream_deliveries(stream))
+    deliveries = landing.parse_responses(stream)
     cells = F.coalesce(F.col("doc.data"), F.array())
 
     def ok(c):

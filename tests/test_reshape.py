@@ -39,7 +39,7 @@ def test_split_sum_and_totals(spark):
     rows = sorted((r["id"], r["men"], r["women"]) for r in split.collect())
     assert rows == [("a", 0, None), ("a", 3, 0), ("b", 0, 4)]
     summed = sorted(tuple(r) for r in sum_across(split, ["id"], ["men", "women"]).collect())
-    assert summed == [("a", 3, 0), ("b", 0, 4)]
+    assert summed == [("a", 3, None), ("b", 0, 4)]
     assert tuple(column_totals(split.limit(0), ["men", "women"]).collect()[0]) == (0, 0)
 
 
