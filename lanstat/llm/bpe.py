@@ -178,7 +178,7 @@ def _normal(text: str) -> str:
 class Remembered(dict):
     """Results of ``work`` by word; it starts afresh when full, so its memory is bounded."""
 
-    def __init__(self, work, most: int = 600_000) -> None:
+    def __init__(self, work, most: int = 1_200_000) -> None:
         super().__init__()
         self.work, self.most = work, most
 
