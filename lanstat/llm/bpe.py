@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 WHITE = "\t-\r \x85\xa0  -     　"
 _SPACES = regex.compile(f"[{WHITE}]+")
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
+_MARKS = ".,;:!?-\"')]}*#$&"
 _ODD = "\x1c\x1d\x1e\x1f"
 _NEVER = 1 << 60
 _END = "\n"  # stands for the word end in the automaton; no byte is written so
@@ -139,16 +140,24 @@ class PrefixEncoder:
 
     def spell(self, word: str) -> list[int | str]:
         """A stretch without white space as the pieces that are encoded by themselves; special strings as their ids."""
+        if not (self.marked and "<" in word):
+            return self._split(word)
         found: list[int | str] = []
-        for part in self.marked.split(word) if self.marked and "<" in word else (word,):
-            if part in self.special:
-                found.append(self.special[part])
-            elif part.isascii() and part.isprintable():
-                found += _PIECES.findall(part.lower())
-            else:
-                found += ("".join(map(self.letters.__getitem__, p.encode())) for p in _PIECES.findall(_normal(part)))
+        for part in self.marked.split(word):
+            found += [self.special[part]] if part in self.special else self._split(part)
         return found
 
+    def _split(self, part: str) -> list[str]:
+        plain = part.isascii() and part.isprintable()
+        low = part.lower() if plain else _normal(part)
+        # Most words are letters with some marks behind them, which needs no pattern.
+        stem = low.rstrip(_MARKS)
+        if stem.isalpha():
+            pieces = [stem] if len(stem) == len(low) else [stem, low[len(stem) :]]
+        else:
+            pieces = _PIECES.findall(low)
+        return pieces if plain else ["".join(map(self.letters.__getitem__, p.encode())) for p in pieces]
+
     def encode(self, word: str) -> list[int]:
         """Token ids of a stretch without white space."""
         return [k for p in self.spell(word) for k in ([p] if isinstance(p, int) else self.encode_piece(p))]
@@ -213,4 +222,6 @@ def word_ids(path: str) -> Remembered:
     """
     own, model = encoder(path), Tokenizer.from_file(path).model
     pieces = Remembered(lambda piece: array("I", [t.id for t in model.tokenize(piece)]).tobytes())
-    return Remembered(lambda word: b"".join(array("I", [p]).tobytes() if isinstance(p, int) else pieces[p] for p in own.spell(word)))
+    for token_id in own.special.values():
+        pieces[token_id] = array("I", [token_id]).tobytes()
+    return Remembered(lambda word: b"".join([pieces[p] for p in own.spell(word)]))
