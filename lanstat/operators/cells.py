@@ -9,7 +9,7 @@ once without a separate de-duplication shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +45,9 @@ def select_cells(cube: DataFrame, **selection) -> DataFrame:
     return cube.where(reduce(lambda a, b: a & b, preds))
 
 
-def distinct_cells(cube: DataFrame, key: Iterable[str]) -> DataFrame:
-    """One row per cell key.  Copies agree on every column, so keeping any of them is exact."""
-    return cube.dropDuplicates(list(key))
+def distinct_cells(cube: DataFrame) -> DataFrame:
+    """Each cell once.  Copies agree on every column, so whole rows are compared, which needs no sort."""
+    return cube.distinct()
 
 
 def sql_text(value: str) -> str:

@@ -16,7 +16,7 @@ from lanstat.codes import PASSENGER_CARS, REPORT_YEAR, SERIES_YEARS, VEHICLES_IN
 from lanstat.operators import geography as geo
 from lanstat.operators.cells import distinct_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
-from lanstat.operators.merge import landed_candidates, latest_wins, stored_candidates
+from lanstat.operators.merge import landed_candidates, merge_into_merged, merge_into_stored
 from lanstat.plans import landings, ownership, population
 from lanstat.session import new_run_dir
 from lanstat.sources import landing
@@ -116,8 +116,8 @@ def csv_export(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR, out_
     """Export one year of the population cube (distinct rows, all levels) as CSV; return it read back."""
     out = out_dir or new_run_dir(spark, "csv_export")
     cols = ["region_code", "region_label", "age_code", "sex_code", "content_code", "year", "population"]
-    cells = distinct_cells(Tables(spark, base_dir).population_cube.where(F.col("year") == year), POPULATION_KEY)
-    write_csv(cells.select(*cols), f"{out}/population_{year}")
+    cells = Tables(spark, base_dir).population_cube.where(F.col("year") == year)
+    write_csv(distinct_cells(cells.select(*cols)), f"{out}/population_{year}")
     return read_csv_text(spark, f"{out}/population_{year}", cols)
 
 
@@ -146,37 +146,14 @@ def upsert_population_cube(spark: SparkSession, base_dir: str, out_dir: str | No
     """The population cube with every landed population cell merged in (latest fetch wins)."""
     out = out_dir or new_run_dir(spark, "upsert_population_cube")
     t = Tables(spark, base_dir)
-    return write_and_read(spark, landings.merged_population_cube(t.population_cube, t.landed_responses), f"{out}/cube")
+    return write_and_read(spark, landings.merged_population_cube(t.population_cube, t.landed_responses), f"{out}/cube", ["year"])
 
 
 def upsert_vehicle_cube(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The vehicle cube with every landed vehicle cell merged in (latest fetch wins)."""
     out = out_dir or new_run_dir(spark, "upsert_vehicle_cube")
     t = Tables(spark, base_dir)
-    return write_and_read(spark, landings.merged_vehicle_cube(t.vehicle_cube, t.landed_responses), f"{out}/cube")
-
-
-def refresh_cubes(
-    previous_population: DataFrame, previous_vehicles: DataFrame, responses: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge new landings into the previous merged cubes (which keep updated_at and response_id).
-
-    The merge is latest-wins per cell, so applying landings in several runs
-    gives the same cubes as applying them all at once.
-    """
-    cells = landing.landed_cells(responses)
-    pk, vk = list(POPULATION_KEY), list(VEHICLE_KEY)
-    pop = latest_wins(
-        previous_population.select(*pk, "population", "updated_at", "response_id").unionByName(
-            landed_candidates(cells.where(F.col("cube") == "population"), pk, "population")
-        ), pk, "population",
-    )
-    veh = latest_wins(
-        previous_vehicles.select(*vk, "vehicles", "updated_at", "response_id").unionByName(
-            landed_candidates(cells.where(F.col("cube") == "vehicles"), vk, "vehicles")
-        ), vk, "vehicles",
-    )
-    return pop, veh
+    return write_and_read(spark, landings.merged_vehicle_cube(t.vehicle_cube, t.landed_responses), f"{out}/cube", ["year"])
 
 
 def dashboard_refresh(
@@ -185,23 +162,27 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Merge landings into both cubes, then rebuild the year's car-ownership rates of all counties.
 
+    The merge is latest-wins per cell, so applying landings in several runs
+    gives the same cubes as applying them all at once.
+
     Without ``previous_dir`` the stored cubes are the starting point; with
     it, the merged cubes an earlier run wrote there.  ``responses`` defaults
     to the stored landed responses.  Writes ``population_cube``,
-    ``vehicle_cube`` and ``rates_<year>`` (by county); returns the rates.
+    ``vehicle_cube`` (by year) and ``rates_<year>`` (by county); returns the rates.
     """
     out = out_dir or new_run_dir(spark, "dashboard_refresh")
     t = Tables(spark, base_dir)
     responses = t.landed_responses if responses is None else responses
-    if previous_dir is None:
-        prev_pop = stored_candidates(t.population_cube, list(POPULATION_KEY), "population")
-        prev_veh = stored_candidates(t.vehicle_cube, list(VEHICLE_KEY), "vehicles")
-    else:
-        prev_pop = spark.read.parquet(f"{previous_dir}/population_cube")
-        prev_veh = spark.read.parquet(f"{previous_dir}/vehicle_cube")
-    pop, veh = refresh_cubes(prev_pop, prev_veh, responses)
-    pop = write_and_read(spark, pop, f"{out}/population_cube")
-    veh = write_and_read(spark, veh, f"{out}/vehicle_cube")
+    merged = []
+    for table, key, value in (("population_cube", POPULATION_KEY, "population"), ("vehicle_cube", VEHICLE_KEY, "vehicles")):
+        landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == value), copies=True), key, value)
+        if previous_dir is None:
+            now = merge_into_stored(getattr(t, table), landed, key, value)
+        else:
+            previous = read_parquet(spark, f"{previous_dir}/{table}", landed.schema)
+            now = merge_into_merged(previous, landed, key, value)
+        merged.append(write_and_read(spark, now, f"{out}/{table}", ["year"]))
+    pop, veh = merged
     rates = ownership.vehicles_per_capita(
         veh, pop, t.region_members, ALL_COUNTIES, year, PASSENGER_CARS, VEHICLES_IN_USE
     )

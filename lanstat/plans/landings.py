@@ -65,7 +65,7 @@ def late_landings(responses: DataFrame, late_hours: float = 24.0) -> DataFrame:
 def revision_log(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """Per landed population cell: landings, distinct values, the cube's value, the latest landed
     value (latest fetch, ties by larger response), and whether the latest differs from the cube."""
-    cells = landing.landed_cells(responses.where(F.col("cube") == "population"))
+    cells = landing.landed_cells(responses.where(F.col("cube") == "population"), copies=True)
     key = list(POPULATION_KEY)
     stats = cells.groupBy(*key).agg(
         F.count_distinct("response_id").alias("landings"),
@@ -74,9 +74,7 @@ def revision_log(pop: DataFrame, responses: DataFrame) -> DataFrame:
     )
     # Only cube cells that were landed matter: semi-join first, then drop copies.
     landed_keys = stats.select(*key)
-    cube = distinct_cells(pop.join(landed_keys, key, "left_semi"), key).select(
-        *key, F.col("population").alias("cube_value")
-    )
+    cube = distinct_cells(pop.select(*key, F.col("population").alias("cube_value")).join(landed_keys, key, "left_semi"))
     return stats.join(cube, key, "left").select(
         *key, "landings", "distinct_values", "cube_value", "latest_value",
         (~F.col("latest_value").eqNullSafe(F.col("cube_value"))).alias("changed"),
@@ -135,7 +133,7 @@ def unknown_region_codes(pop: DataFrame, veh: DataFrame, responses: DataFrame, m
     known = members.select("region_code")
     pop_cells = pop.join(known, "region_code", "left_anti").select(*POPULATION_KEY).distinct()
     veh_cells = veh.join(known, "region_code", "left_anti").select(*VEHICLE_KEY).distinct()
-    landed = landing.landed_cells(responses).where(F.col("region_code").isNotNull()).join(
+    landed = landing.landed_cells(responses, copies=True).where(F.col("region_code").isNotNull()).join(
         known, "region_code", "left_anti"
     )
     landed_keys = landed.select("response_id", "cell_index", "content_index", "region_code").distinct()
@@ -169,12 +167,12 @@ def hot_municipalities(responses: DataFrame, threshold: float = 0.05) -> DataFra
 def merged_population_cube(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """The population cube with landed cells merged in: latest fetch wins per cell."""
     key = list(POPULATION_KEY)
-    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "population")), key, "population")
+    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "population"), copies=True), key, "population")
     return merge_into_stored(pop, landed, key, "population").select(*key, "population", "updated_at")
 
 
 def merged_vehicle_cube(veh: DataFrame, responses: DataFrame) -> DataFrame:
     """The vehicle cube with landed cells merged in: latest fetch wins per cell."""
     key = list(VEHICLE_KEY)
-    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "vehicles")), key, "vehicles")
+    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "vehicles"), copies=True), key, "vehicles")
     return merge_into_stored(veh, landed, key, "vehicles").select(*key, "vehicles", "updated_at")

@@ -12,13 +12,12 @@ from lanstat.operators.cells import distinct_cells, select_cells, sql_text
 from lanstat.operators.geography import municipalities
 from lanstat.plans.ownership import ratio
 from lanstat.plans.population import adult_population_sums
-from lanstat.sources.tables import VEHICLE_KEY
 
 
 def labelled_cells(veh: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Distinct vehicle cells with the vehicle type's name beside its code (NULL if unknown)."""
     types = vehicle_types.select("vehicle_code", "vehicle_name")
-    return distinct_cells(veh, VEHICLE_KEY).join(types, "vehicle_code", "left").select(
+    return distinct_cells(veh).join(types, "vehicle_code", "left").select(
         "region_code", "region_label", "vehicle_code", "vehicle_name", "content_code", "year", "vehicles"
     )
 

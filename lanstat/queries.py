@@ -25,7 +25,7 @@ from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
 from lanstat.operators.ranking import with_position
 from lanstat.plans import analysis, jobs, landings, ownership, population, subareas, vehicles
 from lanstat.session import new_run_dir
-from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY, Tables
+from lanstat.sources.tables import POPULATION_KEY, Tables
 from lanstat.streaming import landings as landings_stream
 
 
@@ -197,7 +197,7 @@ def join_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_geography(spark: SparkSession, base_dir: str) -> DataFrame:
     """Municipality-level vehicle cells with county and municipality names, unmatched rows kept."""
     t = Tables(spark, base_dir)
-    cells = distinct_cells(t.vehicle_cube.where(is_municipality("region_code")), VEHICLE_KEY)
+    cells = distinct_cells(t.vehicle_cube.where(is_municipality("region_code")))
     return geo.attach_geography(cells, t.region_members).select(
         "region_code", "vehicle_code", "content_code", "year", "vehicles", "county_code", "county_name",
         "municipality_name",
@@ -208,7 +208,7 @@ def municipalities_in_county(spark: SparkSession, base_dir: str, county=FIRST_CO
     """Distinct population rows of one county's municipalities, all columns unchanged."""
     t = Tables(spark, base_dir)
     cells = geo.cells_of_county(t.population_cube, t.region_members, county)
-    return distinct_cells(cells, POPULATION_KEY)
+    return distinct_cells(cells)
 
 
 def clean_region_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -502,7 +502,7 @@ def stream_population_upsert(spark: SparkSession, base_dir: str, out_dir: str |
     for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "population", out):
         query.awaitTermination()
     cube = landings_stream.merged_cube(spark, Tables(spark, base_dir).population_cube, out, "population")
-    return jobs.write_and_read(spark, cube, f"{out}/cubes/{uuid.uuid4().hex}")
+    return jobs.write_and_read(spark, cube, f"{out}/cubes/{uuid.uuid4().hex}", ["year"])
 
 
 def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -511,7 +511,7 @@ def stream_vehicle_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
     for query in landings_stream.start_cell_log(_stream_landings(spark, base_dir), "vehicles", out):
         query.awaitTermination()
     cube = landings_stream.merged_cube(spark, Tables(spark, base_dir).vehicle_cube, out, "vehicles")
-    return jobs.write_and_read(spark, cube, f"{out}/cubes/{uuid.uuid4().hex}")
+    return jobs.write_and_read(spark, cube, f"{out}/cubes/{uuid.uuid4().hex}", ["year"])
 
 
 def stream_response_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -536,10 +536,10 @@ def age_profile_clusters(spark: SparkSession, base_dir: str, k: int = 4, year: s
     return analysis.age_profile_clusters(analysis.age_profiles(t.population_cube, t.region_members, year), k)
 
 
-def subarea_raking(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR, iterations: int = 10) -> DataFrame:
+def subarea_raking(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR) -> DataFrame:
     """Small-area age-by-sex tables raked to their municipality's age and sex margins."""
     seeds, age_margin, sex_margin = analysis.raking_inputs(Tables(spark, base_dir).population_cube, year)
-    return analysis.rake(seeds, age_margin, sex_margin, iterations)
+    return analysis.rake(seeds, age_margin, sex_margin)
 
 
 def dependency_ratio(spark: SparkSession, base_dir: str, year: str = REPORT_YEAR) -> DataFrame:

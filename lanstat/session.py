@@ -2,9 +2,8 @@
 
 Jobs write their tables and checkpoints under one shared root: the folder
 the cluster names in ``spark.checkpoint.dir``.  A deployment may point
-``spark.lanstat.output.dir`` elsewhere.  Only when neither is set (a
-notebook or a unit test) does the root fall back to the session's
-warehouse folder, which Spark itself uses for managed tables.
+``spark.lanstat.output.dir`` elsewhere.  When neither is set, a session on
+one machine uses its warehouse folder; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -51,6 +50,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that all machines share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/lanstat"
 

@@ -102,7 +102,8 @@ def parse_responses(deliveries: DataFrame) -> DataFrame:
 def response_cells(parsed: DataFrame) -> DataFrame:
     """One row per cell of each accepted delivery, with ``cell_ok`` telling whether its
     key has one element per dimension and its values one per content."""
-    cells = parsed.where("accepted").select(
+    # Exploding a rejected delivery's NULL gives no rows; a filter would parse each body once more.
+    cells = parsed.select(
         "response_id", "cube", "fetched_at", "landed_at", "dimensions", "contents",
         F.posexplode("doc.data").alias("cell_index", "cell"),
     )
@@ -134,9 +135,13 @@ def cell_values(cells: DataFrame) -> DataFrame:
     )
 
 
-def landed_cells(responses: DataFrame) -> DataFrame:
-    """Accepted landed cells, one row per cell and content, from distinct deliveries."""
-    return cell_values(response_cells(parse_responses(distinct_deliveries(responses))))
+def landed_cells(responses: DataFrame, copies: bool = False) -> DataFrame:
+    """Accepted landed cells, one row per cell and content, from distinct deliveries.
+
+    With ``copies`` a repeated delivery's cells repeat too, and no body is
+    shuffled: for callers whose result is the same either way.
+    """
+    return cell_values(response_cells(parse_responses(responses if copies else distinct_deliveries(responses))))
 
 
 def landed_quarantine(responses: DataFrame) -> DataFrame:

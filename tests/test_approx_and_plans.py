@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanstat import queries
 from lanstat.functions.regions import region_level
+from lanstat.plans.landings import merged_population_cube
 from lanstat.plans.subareas import population_by_subarea
 from lanstat.sources.tables import Tables
 
@@ -86,3 +87,18 @@ def test_population_report_plan(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(queries.group_sum(spark, sf001))
     assert "region_label" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def _plan(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("simple")
+    return text.getvalue()
+
+
+def test_landed_bodies_are_parsed_once_and_never_shuffled(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = _plan(merged_population_cube(t.population_cube, t.landed_responses))
+    # The winners of the landed cells are planned twice: as rows, and as the keys that leave the stored cube.
+    assert plan.count("from_json") == plan.count("FileScan parquet") - 1
+    assert "SortAggregate" not in _plan(queries.cube_labels(spark, sf0001))
