@@ -7,7 +7,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def texts_as_bytes(column: pa.Array) -> list[bytes]:
@@ -50,12 +49,3 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             last = keys[start]
     if held:
         yield pa.Table.from_batches(held)
-
-
-def broadcast_if_small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """``df``, checkpointed, with a broadcast hint if it has ``most`` rows or fewer; a larger one is left to a shuffled join.
-
-    Meant for rows of a few numbers, so that what is broadcast stays under some tens of MB.
-    """
-    stored = df.checkpoint()
-    return F.broadcast(stored) if stored.count() <= most else stored

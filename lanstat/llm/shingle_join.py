@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanstat.llm.batches import broadcast_if_small, runs, slices, texts_as_bytes
+from lanstat.llm.batches import runs, slices, texts_as_bytes
 from lanstat.llm.components import components
 from lanstat.llm.embedding_dedup import spanning
+from lanstat.operators.joins import broadcast_if_small
 from lanstat.session import ensure_checkpoint_dir
 
 BLOCK = 256  # documents that meet another block at once
