@@ -8,6 +8,8 @@ steps find similar windows, and an exact edit distance decides.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,26 +24,37 @@ from lanstat.llm.shingle_join import mix, word_hashes
 
 SIZES = (16, 32, 64, 128)  # window sizes; an item takes the largest that it fills
 SAMPLES, SYMBOLS = 32, 12  # repetitions, and steps that each compares
+FEW = 4  # items of fewer words open windows at each of their words, others where two follow each other
 ITEMS = 20_000  # benchmark items that one search holds
 _TEXTS = 1 << 20  # bytes of text that a task searches at once
 _BITS = 22
 _RNG = np.random.RandomState(23)
 _MOVES = _RNG.randint(0, 2, (SIZES[-1], 256)).astype(np.int32)
 _STEPS = {size: np.sort(_RNG.randint(size // 8, size, (SAMPLES, SYMBOLS)), axis=1) for size in SIZES}
-#: Words are runs of digits, letters and all characters beyond ASCII; A-Z count as a-z.
+#: Punctuation, symbols, blanks and controls beyond ASCII.
+_MARKS = re.compile("[%s\U0001f000-\U0001fbff]+" % "".join(chr(c) for c in range(128, 1 << 16) if unicodedata.category(chr(c)) in ("Cc", "Cf") or unicodedata.category(chr(c))[0] in "PSZ"))
+#: Runs of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer and their kin, kana, Chinese characters, Yi.
+_UNDIVIDED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\ua4cf"
+    "\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]+"
+)
+#: Words are runs of digits, letters and what :func:`plain` leaves beyond ASCII; A-Z count as a-z.
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _GAP = b" " * SIZES[-1]
 
 
 def plain(text: bytes) -> bytes:
-    """Lower-case words divided by single blanks."""
+    """Lower-case words divided by single blanks; each character of a script without blanks is a word."""
+    if not text.isascii():
+        words = _MARKS.sub(" ", text.decode(errors="replace").casefold())
+        text = _UNDIVIDED.sub(lambda run: f" {' '.join(run[0])} ", words).encode()
     return b" ".join(text.translate(_TO_WORDS).split())
 
 
-def _openings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word but the last starts, and a hash of it and the next."""
+def _openings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts, a hash of it and the next (of the last and the first at the end), and one of it alone."""
     starts, words = word_hashes(codes)
-    return starts[:-1], mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _BITS)
+    return starts, mix(words * np.uint64(3) + np.roll(words, -1)) >> np.uint64(64 - _BITS), words >> np.uint64(64 - _BITS)
 
 
 def _samples(codes: np.ndarray, starts: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
@@ -87,7 +100,7 @@ class Index:
     ids: list
     texts: list[bytes]
     tolerance: float
-    openings: np.ndarray  # whether a window of some item opens with words of this hash
+    openings: np.ndarray  # whether a window of some item opens with two words, or one, of this hash
     known: np.ndarray  # whether a sample with these bits exists
     windows: dict[int, list[tuple[int, int]]]  # hash to (item, where the window starts in it)
     sizes: list[int]
@@ -98,8 +111,8 @@ class Index:
         first = np.cumsum([0] + [len(t) + len(_GAP) for t in texts])
         whole = _GAP.join(texts) + _GAP
         codes = np.frombuffer(whole, dtype=np.uint8)
-        starts, opening = _openings(codes)
-        starts = starts[self.openings[opening]]
+        starts, pair, word = _openings(codes)
+        starts = starts[self.openings[pair] | self.openings[word]]
         if not len(starts) or not self.sizes:
             return found
         tried = set()
@@ -131,13 +144,13 @@ def index(items: list[tuple], tolerance: float) -> Index:
     for item, (_, text) in enumerate(kept):
         size = max(s for s in SIZES if s <= len(text))
         codes = np.frombuffer(text + _GAP, dtype=np.uint8)
-        starts, opening = _openings(codes)
+        starts, pair, word = _openings(codes)
         room = starts <= len(text) - size
-        starts, opening = starts[room], opening[room]
-        if not len(starts):
-            continue
+        openings[pair[room]] = True
+        if len(starts) < FEW:
+            openings[word[room]] = True
+        starts = starts[room]
         sizes.add(size)
-        openings[opening] = True
         for row in _samples(codes, starts, [size])[size]:
             known[row >> np.uint64(64 - _BITS)] = True
             for h, at in zip(row.tolist(), starts.tolist(), strict=True):
@@ -150,9 +163,10 @@ def with_passages(df: DataFrame, benchmark: DataFrame, name: str = "passages", k
 
     An item occurs where a stretch of the text is within ``tolerance`` times
     the item's length of it in edits; case, punctuation and spacing don't
-    count.  Null and empty texts hold nothing.  Items of fewer than 16
-    characters or of a single word are too short to tell a passage by and are
-    not searched.  The benchmark is searched ITEMS items at a time, however
+    count.  Lengths and edits are in bytes of UTF-8.  Null and empty texts hold
+    nothing.  Items of fewer than 16 bytes are too short to tell a passage by
+    and are not searched; one of a single word is found where that word stands
+    unchanged.  The benchmark is searched ITEMS items at a time, however
     many it has.
     """
     items = benchmark.select(F.col(key).alias("id"), F.col(item).alias("text")).where(F.col("text").isNotNull())
