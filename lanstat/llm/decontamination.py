@@ -40,14 +40,22 @@ _UNDIVIDED = re.compile(
 )
 #: Words are runs of digits, letters and what :func:`plain` leaves beyond ASCII; A-Z count as a-z.
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+_ASCII = bytes(range(128))
 _GAP = b" " * SIZES[-1]
 
 
 def plain(text: bytes) -> bytes:
     """Lower-case words divided by single blanks; each character of a script without blanks is a word."""
     if not text.isascii():
-        words = _MARKS.sub(" ", text.decode(errors="replace").casefold())
-        text = _UNDIVIDED.sub(lambda run: f" {' '.join(run[0])} ", words).encode()
+        foreign = "".join(set(text.translate(None, _ASCII).decode(errors="replace")))
+        words = text.decode(errors="replace")
+        if foreign != foreign.casefold():
+            words = words.casefold()
+        if _MARKS.search(foreign):
+            words = _MARKS.sub(" ", words)
+        if _UNDIVIDED.search(foreign):
+            words = _UNDIVIDED.sub(lambda run: f" {' '.join(run[0])} ", words)
+        text = words.encode()
     return b" ".join(text.translate(_TO_WORDS).split())
 
 
@@ -57,20 +65,19 @@ def _openings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, mix(words * np.uint64(3) + np.roll(words, -1)) >> np.uint64(64 - _BITS), words >> np.uint64(64 - _BITS)
 
 
-def _samples(codes: np.ndarray, starts: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
-    """For windows at ``starts``, one hash for each size and repetition of the symbols that the walk reads at its steps."""
-    at, read = starts.astype(np.int64), np.empty((max(sizes), len(starts)), dtype=np.uint8)
-    for step in range(max(sizes)):
+def _samples(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """For windows at ``starts``, one hash for each repetition of the symbols that the walk reads at its steps."""
+    at, read = starts.astype(np.int64), np.empty((size, len(starts)), dtype=np.uint8)
+    for step in range(size):
         read[step] = codes[at]
         at += _MOVES[step][read[step]]
-    out = {}
-    for size in sizes:
-        out[size] = np.empty((SAMPLES, len(starts)), dtype=np.uint64)
-        for k, steps in enumerate(_STEPS[size]):
-            total = np.full(len(starts), size * SAMPLES + k, dtype=np.uint64)
-            for step in steps:
-                total = total * np.uint64(257) + read[step]
-            out[size][k] = mix(total)
+    out = np.empty((SAMPLES, len(starts)), dtype=np.uint64)
+    for k, steps in enumerate(_STEPS[size]):
+        total = np.full(len(starts), size * SAMPLES + k, dtype=np.uint64)
+        for step in steps:
+            total *= np.uint64(257)
+            total += read[step]
+        out[k] = mix(total)
     return out
 
 
@@ -100,7 +107,7 @@ class Index:
     ids: list
     texts: list[bytes]
     tolerance: float
-    openings: np.ndarray  # whether a window of some item opens with two words, or one, of this hash
+    openings: np.ndarray  # sizes, added up, of the items' windows that open with two words, or one, of this hash
     known: np.ndarray  # whether a sample with these bits exists
     windows: dict[int, list[tuple[int, int]]]  # hash to (item, where the window starts in it)
     sizes: list[int]
@@ -112,12 +119,12 @@ class Index:
         whole = _GAP.join(texts) + _GAP
         codes = np.frombuffer(whole, dtype=np.uint8)
         starts, pair, word = _openings(codes)
-        starts = starts[self.openings[pair] | self.openings[word]]
-        if not len(starts) or not self.sizes:
-            return found
-        tried = set()
-        for hashes in _samples(codes, starts, self.sizes).values():
-            for row in hashes:
+        opened = self.openings[pair] | self.openings[word]
+        every, tried = starts[opened > 0], set()
+        opened = opened[opened > 0]
+        for size in self.sizes:
+            starts = every[opened & size > 0]
+            for row in _samples(codes, starts, size):
                 for k in np.flatnonzero(self.known[row >> np.uint64(64 - _BITS)]):
                     at = int(starts[k])
                     for item, offset in self.windows.get(int(row[k]), ()):
@@ -137,21 +144,21 @@ class Index:
 
 
 def index(items: list[tuple], tolerance: float) -> Index:
-    """Index (id, text) pairs by windows at each word of an item that leaves room for its window."""
+    """Index (id, text) pairs by windows at each word of an item that leaves room for what the walk reads."""
     kept = [(i, t) for i, t in ((i, plain((t or "").encode())) for i, t in items) if len(t) >= SIZES[0]]
-    openings, known = np.zeros(1 << _BITS, dtype=bool), np.zeros(1 << _BITS, dtype=bool)
+    openings, known = np.zeros(1 << _BITS, dtype=np.uint8), np.zeros(1 << _BITS, dtype=bool)
     windows, sizes = defaultdict(list), set()
     for item, (_, text) in enumerate(kept):
         size = max(s for s in SIZES if s <= len(text))
         codes = np.frombuffer(text + _GAP, dtype=np.uint8)
         starts, pair, word = _openings(codes)
-        room = starts <= len(text) - size
-        openings[pair[room]] = True
+        room = starts <= len(text) - size // 2  # the walk stays at half of its steps
+        openings[pair[room]] |= size
         if len(starts) < FEW:
-            openings[word[room]] = True
+            openings[word[room]] |= size
         starts = starts[room]
         sizes.add(size)
-        for row in _samples(codes, starts, [size])[size]:
+        for row in _samples(codes, starts, size):
             known[row >> np.uint64(64 - _BITS)] = True
             for h, at in zip(row.tolist(), starts.tolist(), strict=True):
                 windows[h].append((item, at))
