@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,25 +68,25 @@ def fit_rows(rows: list[set[bytes]], labels: list[int], fairness: float = 10.0,
     names = sorted(set().union(*rows))
     column = {f: k for k, f in enumerate(names)}
     x = np.zeros((len(rows), len(names)), dtype=np.float32)
-    changes = []
-    others = swaps()
+    others, named = swaps(), Counter()
     for k, row in enumerate(rows):
         x[k, [column[f] for f in row]] = 1
-        for term in row & others.keys():
-            for other in others[term]:
-                change = np.zeros(len(names), dtype=np.float32)
-                for gone, new in [(term, other), *((term[:n] + b"*", other[:n] + b"*") for n in STEMS)]:
-                    for f, by in ((gone, -1), (new, 1)):
-                        if f in column:
-                            change[column[f]] += by
-                changes.append(change)
-    twins = np.array(changes[:20_000] or [np.zeros(len(names))], dtype=np.float32)
+        named.update(row & others.keys())
+    pairs = [(term, other) for term in sorted(named) for other in others[term]]
+    twins = np.zeros((len(pairs), len(names)), dtype=np.float32)  # a swap changes the same features in every row
+    for change, (term, other) in zip(twins, pairs, strict=True):
+        for gone, new in [(term, other), *((term[:n] + b"*", other[:n] + b"*") for n in STEMS)]:
+            for f, by in ((gone, -1), (new, 1)):
+                if f in column:
+                    change[column[f]] += by
+    times = np.array([named[term] for term, _ in pairs], dtype=np.float32)
+    times /= max(1, times.sum())
     y = np.array(labels, dtype=np.float32)
     w, b = np.zeros(len(names), dtype=np.float32), 0.0
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
         miss = 1 / (1 + np.exp(-np.clip(x @ w + b, -50, 50))) - y
-        slope = np.append(x.T @ miss / len(y) + decay * w + fairness * (twins.T @ (twins @ w)) / len(twins), miss.mean())
+        slope = np.append(x.T @ miss / len(y) + decay * w + fairness * (twins.T @ (times * (twins @ w))), miss.mean())
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         move = rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1].astype(np.float32), b - float(move[-1])
