@@ -163,8 +163,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     Documents link when their intersection is ``percent`` % of their union at
     least; ``component_id`` is the least key reachable by links, the row's own
     included.  Null and empty texts have no shingles and link with nothing.
-    Rows that share a key count as one document; a row without a key links
-    with nothing and has no component.
+    Rows that share a key count as one document, which links by any of their
+    texts; a row without a key links with nothing and has no component.
 
     Equal sets count once until the end.  Similar sets share ``need`` marks, so
     they still meet when each leaves out its ``need - 1`` most frequent ones:
@@ -181,8 +181,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     able = described.where(F.col("id").isNotNull() & F.col("print").isNotNull())
 
     classes = able.groupBy("print", "n").agg(F.min("id").alias("id")).checkpoint()
-    copies = able.select("print", "n", F.col("id").alias("copy")).join(classes, ["print", "n"]).where("copy > id").select(F.col("copy").alias("id")).distinct()
-    entries = able.join(broadcast_if_small(copies), "id", "left_anti").select("print", F.inline(F.array(*(F.struct(F.col(f"band{k}").alias("band"), F.col(f"need{k}").alias("need"), F.col(f"marks{k}").alias("marks")) for k in (0, 1)))))
+    copies = able.select("print", "n", F.col("id").alias("copy")).join(classes, ["print", "n"]).where("copy > id").select("print", "n", F.col("copy").alias("id")).distinct()
+    entries = able.join(broadcast_if_small(copies), ["print", "n", "id"], "left_anti").select("print", F.inline(F.array(*(F.struct(F.col(f"band{k}").alias("band"), F.col(f"need{k}").alias("need"), F.col(f"marks{k}").alias("marks")) for k in (0, 1)))))
     entries = entries.select("print", "band", "need", F.explode("marks").alias("mark"))
     # Which marks occur twice is counted on their first 40 bits: short rows, and a chance match only keeps a mark more.
     brief = F.shiftrightunsigned("mark", 24).alias("brief")
@@ -214,7 +214,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
         .select(F.xxhash64("component", "step", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "found")
     )
     links = cells.repartition("cell").sortWithinPartitions("cell", "id").mapInArrow(_linked(percent), f"a {kind}, b {kind}")
-    linked = components(links)
+    # A key with several texts ties their classes together.
+    set_of = F.struct("print", "n")
+    several = able.groupBy("id").agg(F.min(set_of).alias("low"), F.max(set_of).alias("high")).where("low != high").select("id")
+    ties = able.select("id", "print", "n").join(broadcast_if_small(several), "id").join(classes.withColumnRenamed("id", "least"), ["print", "n"])
+    linked = components(links.union(ties.where("id != least").select("id", "least")))
     named = classes.join(linked, F.col("id") == F.col("node"), "left").select("print", "n", F.coalesce("component", "id").alias("component_id"))
     result = described.select("id", F.col("n").alias("n_shingles"), "print").join(named.withColumnRenamed("n", "n_shingles"), ["print", "n_shingles"], "left")
     return result.select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
