@@ -67,7 +67,7 @@ def test_hot_municipalities_cover_every_heavy_one(spark, sf001):
     assert got and all(s > 0.04 for s in got.values())
 
 
-def _plan(df) -> str:
+def _formatted_plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain("formatted")
@@ -75,7 +75,7 @@ def _plan(df) -> str:
 
 
 def test_population_report_plan(spark, sf001):
-    plan = _plan(queries.population_by_municipality(spark, sf001))
+    plan = _formatted_plan(queries.population_by_municipality(spark, sf001))
     assert "EqualTo(year,2019)" in plan and "EqualTo(content_code,000005FF)" in plan
     assert "In(sex_code, [1,2])" in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
@@ -85,7 +85,7 @@ def test_population_report_plan(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(queries.group_sum(spark, sf001))
+    plan = _formatted_plan(queries.group_sum(spark, sf001))
     assert "region_label" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
