@@ -25,8 +25,8 @@ _OFFSET = "__offset"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n following ``order``.
+def with_position(df: DataFrame, order: list[Column | str], name: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, of type ``kind`` (``long`` for over two thousand million rows).
 
     ``order`` must be a total order (end it with a unique key) so positions
     do not depend on partitioning or on which copy of a plan runs.
@@ -40,7 +40,7 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     local = F.col(_ROW) - F.shiftleft(F.col(_PART), _LOCAL_BITS)
     return (
         tagged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col(_OFFSET) + local + 1).cast("int"))
+        .withColumn(name, (F.col(_OFFSET) + local + 1).cast(kind))
         .drop(_ROW, _PART, _OFFSET)
     )
 
