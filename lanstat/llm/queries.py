@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanstat.llm import credentials, decontamination, embedding_dedup, licenses, packing, quality, sharding, shingle_join, toxicity
+from lanstat.llm import credentials, decontamination, embedding_dedup, infilling, licenses, merkle, packing, quality, sharding, shingle_join, text_rules, toxicity
 from lanstat.llm import token_counts as counts
 from lanstat.llm.samples import held_out
 
@@ -97,3 +97,36 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.with_passages(docs, table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("passages")).select("doc_id", F.col("id").alias("item_id"), "edits")
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, and digests of the example and of the text rebuilt from it."""
+    cut = infilling.with_infilling(table(spark, folder, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select(
+        "doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        digest(F.col("output")).alias("output_sha256"), digest(infilling.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents by language, with each one's proof checked.
+
+    To show that the check finds changes, every seventh document, by its id's
+    checksum, is presented with a length that is off by one.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    altered = merkle.row_digest(*(F.col("n_chars") + 1 if c == "n_chars" else F.col(c) for c in columns))
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = table(spark, folder, "documents").select("doc_id", "lang", merkle.row_digest(*map(F.col, columns)).alias("leaf"), F.when(chosen, altered).alias("altered"))
+    proved = merkle.with_proofs(leaves, "lang", "doc_id")
+    path = F.array_join(F.transform("siblings", lambda s: F.concat(s["left"], s["right"])), "")
+    checked = proved.withColumns({"proof_sha256": merkle.digest(path), "folded_root": merkle.folded(F.coalesce("altered", "leaf"), F.col("siblings"))})
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for each document."""
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    judged = text_rules.with_rules(docs, text_rules.references(docs))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
