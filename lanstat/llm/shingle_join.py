@@ -1,14 +1,13 @@
 """Near-duplicate documents by an exact Jaccard join over word shingles.
 
 The order of all shingles (by hash) is cut into fragments.  Two sets that are
-similar enough differ in few shingles, so they agree on whole fragments: that
-finds the candidates.  Their overlap is then counted fragment by fragment and
-summed for each pair.
+similar enough differ in few shingles, so their first fragments share some:
+that finds the candidates.  Their overlap is then counted fragment by fragment
+and summed for each pair.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -70,38 +69,16 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-@lru_cache(maxsize=4)
-def _sizes(percent: int) -> list[int]:
-    """Upper ends of the size classes; sets of similar sizes share a class, or the next class of the smaller one."""
-    ends = [8]
-    while ends[-1] < 1 << 40:
-        ends.append(ends[-1] * 100 // (percent - 10) + 1)
-    return ends
+def leading(found: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+    """The first fragment of a set in the order of hashes, and how many shingles any similar set's first fragment shares with it.
 
-
-def marks(found: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
-    """(size class, marks that a similar set must share, marks) for each class that the set takes part in.
-
-    In a class, similar sets differ in ``apart`` shingles at most, and each
-    spoils one fragment of the order at most.  So of a quarter more fragments
-    than that, a fifth are equal in both sets.  A mark stands for a fragment's
-    content.
+    Of a set's shingles, a similar set lacks ``100 - percent`` % at most.  Three
+    quarters as many again make up what the fragments surely share.
     """
-    ends, size, out = _sizes(percent), len(found), []
-    own = bisect_left(ends, size)
-    for c in (own, own + 1) if size * 100 >= percent * ends[own] else (own,):
-        apart = (100 - percent) * 2 * ends[c] // (100 + percent)
-        pieces = apart + apart // 4 + 2
-        at = ((found >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        salt = np.uint64((c * _BASE) & (2**64 - 1))
-        content = mix(np.add.reduceat(mix(found), first) + mix(at[first] + salt))
-        need = len(first) - apart
-        if need < 1:  # so few fragments have shingles that equal ones may all be empty: those count as content here
-            empty = np.setdiff1d(np.arange(pieces, dtype=np.uint64), at[first])
-            content, need = np.concatenate([content, mix(empty + salt + np.uint64(1 << 50))]), 1
-        out.append((c, need, content))
-    return out
+    size = len(found)
+    common = -(-size * percent // 100)
+    need = min(common, size * (100 - percent) * 3 // 400 + 1)
+    return need, found[: size - common + need]
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -125,17 +102,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _describe(words: int, percent: int):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, prints, bands = [], [], []
-            for text in texts_as_bytes(batch.column(1)):
-                found = shingles(text, words)
-                sizes.append(len(found))
-                prints.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else None)
-                bands.append((marks(found, percent) if len(found) else []) + [(None, None, None)] * 2)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64())]
-            for k in (0, 1):
-                columns += [pa.array([b[k][0] for b in bands], pa.int32()), pa.array([b[k][1] for b in bands], pa.int32())]
-                columns.append(pa.array([None if b[k][2] is None else b[k][2].view(np.int64) for b in bands], pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "print", "band0", "need0", "marks0", "band1", "need1", "marks1"])
+            sets = [shingles(text, words) for text in texts_as_bytes(batch.column(1))]
+            firsts = [leading(found, percent) for found in sets]
+            columns = [
+                batch.column(0),
+                pa.array([len(found) for found in sets], pa.int64()),
+                pa.array([int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else None for found in sets], pa.int64()),
+                pa.array([need for need, _ in firsts], pa.int32()),
+                pa.array([marks.view(np.int64) for _, marks in firsts], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "print", "need", "marks"])
 
     return task
 
@@ -166,8 +142,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     Rows that share a key count as one document, which links by any of their
     texts; a row without a key links with nothing and has no component.
 
-    Equal sets count once until the end.  Similar sets share ``need`` marks, so
-    they still meet when each leaves out its ``need - 1`` most frequent ones:
+    Equal sets count once until the end.  Similar sets share ``need`` shingles of
+    their first fragments (marks), so they still meet when each leaves out its
+    ``need - 1`` most frequent ones:
     widespread passages bring no strangers together, and sets that share too
     few marks drop out.  The rest form groups of candidates.  Within a group only
     sets of similar sizes are compared, BLOCK by BLOCK, and only a spanning
@@ -176,19 +153,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     ensure_checkpoint_dir(df.sparkSession)
     source = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    band = "band{0} int, need{0} int, marks{0} array<long>"
-    described = source.mapInArrow(_describe(words, percent), f"id {kind}, n long, print long, {band.format(0)}, {band.format(1)}").checkpoint()
+    described = source.mapInArrow(_describe(words, percent), f"id {kind}, n long, print long, need int, marks array<long>").checkpoint()
     able = described.where(F.col("id").isNotNull() & F.col("print").isNotNull())
 
     classes = able.groupBy("print", "n").agg(F.min("id").alias("id")).checkpoint()
     copies = able.select("print", "n", F.col("id").alias("copy")).join(classes, ["print", "n"]).where("copy > id").select("print", "n", F.col("copy").alias("id")).distinct()
-    entries = able.join(broadcast_if_small(copies), ["print", "n", "id"], "left_anti").select("print", F.inline(F.array(*(F.struct(F.col(f"band{k}").alias("band"), F.col(f"need{k}").alias("need"), F.col(f"marks{k}").alias("marks")) for k in (0, 1)))))
-    entries = entries.select("print", "band", "need", F.explode("marks").alias("mark"))
+    entries = able.join(broadcast_if_small(copies), ["print", "n", "id"], "left_anti").select("print", "need", F.explode("marks").alias("mark"))
     # Which marks occur twice is counted on their first 40 bits: short rows, and a chance match only keeps a mark more.
     brief = F.shiftrightunsigned("mark", 24).alias("brief")
     shared = entries.groupBy(brief).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    hits = entries.withColumn("brief", brief).join(broadcast_if_small(shared, most=3_000_000), "brief").distinct()
-    own = Window.partitionBy("print", "band")
+    hits = entries.withColumn("brief", brief).join(broadcast_if_small(shared), "brief").distinct()
+    own = Window.partitionBy("print")
     rare = hits.withColumns({"rank": F.row_number().over(own.orderBy("times", "mark")), "all": F.count(F.lit(1)).over(own)}).where("rank <= all - need + 1")
     rare = rare.select("mark", "print").checkpoint()
     meeting = rare.groupBy("mark").agg(F.min("print").alias("least"))
