@@ -25,10 +25,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates; documents without an id stay."""
-    classes = shingle_join.near_duplicates(docs)
-    copies = classes.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near-duplicates: the one with the least id.
+
+    A document is known by its id and its text, so the other texts of a repeated
+    id stay, and of rows that repeat both one stays.  A null id is an id like
+    any other, the least one.
+    """
+    key = free_name(docs, "key")
+    digest = F.xxhash64("text").alias("digest")
+    known = docs.withColumn(key, F.struct("doc_id", digest))
+    classes = shingle_join.near_duplicates(known, key=key)
+    copies = classes.where(F.col("component_id") < F.col(key)).select(key).distinct()
+    repeated = classes.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(key)
+    kept, again = known.join(broadcast_if_small(copies), key, "left_anti"), broadcast_if_small(repeated)
+    once = kept.join(again, key, "left_anti").unionByName(kept.join(again, key, "left_semi").dropDuplicates([key]))
+    return once.select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
