@@ -17,7 +17,7 @@ from lanstat.operators import geography as geo
 from lanstat.operators.cells import distinct_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
 from lanstat.operators.merge import landed_candidates, merge_into_merged, merge_into_stored
-from lanstat.plans import landings, ownership, population
+from lanstat.plans import history, landings, ownership, population, recovery
 from lanstat.session import new_run_dir
 from lanstat.sources import landing
 from lanstat.sources.export import read_csv_text, read_parquet, write_csv, write_parquet
@@ -156,6 +156,43 @@ def upsert_vehicle_cube(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_and_read(spark, landings.merged_vehicle_cube(t.vehicle_cube, t.landed_responses), f"{out}/cube", ["year"])
 
 
+def recover_missing_cells(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work out missing population counts from the published totals.
+
+    Writes ``missing_counts`` and ``cube``, the whole population cube with the
+    recovered counts filled in; returns the missing counts with their status.
+    """
+    out = out_dir or new_run_dir(spark, "recover_missing_cells")
+    pop = Tables(spark, base_dir).population_cube
+    missing = write_and_read(spark, recovery.missing_counts(pop), f"{out}/missing_counts")
+    write_parquet(recovery.completed_cube(pop, missing), f"{out}/cube", ["year"])
+    return missing
+
+
+def cube_history(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, previous_dir: str | None = None, responses: DataFrame | None = None
+) -> DataFrame:
+    """Record when each population cell had which value.
+
+    Without ``previous_dir`` the stored cube is the starting state; with it, the
+    history that an earlier run wrote there goes on.  ``responses`` defaults to
+    the stored landed responses.  Writes ``arrivals`` and ``history``; only the
+    cells that landed are worked out again.  Returns the history.
+    """
+    out = out_dir or new_run_dir(spark, "cube_history")
+    t = Tables(spark, base_dir)
+    responses = t.landed_responses if responses is None else responses
+    new = history.arrivals(landing.landed_cells(responses.where(F.col("cube") == "population"), copies=True))
+    if previous_dir is None:
+        landed = write_and_read(spark, new, f"{out}/arrivals")
+        return write_and_read(spark, history.first_history(t.population_cube, landed), f"{out}/history")
+    new = write_and_read(spark, new, f"{out}/new_arrivals")
+    earlier = read_parquet(spark, f"{previous_dir}/arrivals", new.schema)
+    landed = write_and_read(spark, history.latest_of_each_landing(earlier.unionByName(new)), f"{out}/arrivals")
+    previous = spark.read.parquet(f"{previous_dir}/history")
+    return write_and_read(spark, history.continued_history(previous, landed, new), f"{out}/history")
+
+
 def dashboard_refresh(
     spark: SparkSession, base_dir: str, year: str = REPORT_YEAR, out_dir: str | None = None,
     previous_dir: str | None = None, responses: DataFrame | None = None,

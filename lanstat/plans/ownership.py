@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanstat.codes import ADULT_BANDS, PASSENGER_CARS, REPORT_YEAR, SERIES_YEARS, VEHICLES_IN_USE
+from lanstat.functions.regions import is_municipality
 from lanstat.operators.cells import select_cells
 from lanstat.operators.geography import FIRST_COUNTY, county_dimension, municipalities, municipalities_in_county
-from lanstat.plans.population import NAMES, population_by_year
+from lanstat.plans.population import NAMES, adult_cells, adult_population_sums, population_by_year
 
 RATE_COLUMNS = [
     "municipality_code", "municipality_name", "vehicle_code", "year", "vehicles",
@@ -108,6 +109,36 @@ def vehicles_per_capita_series(
     return out.withColumn("year", F.col("year").cast("int"))
 
 
+def latest_common_year(veh: DataFrame, pop: DataFrame) -> str | None:
+    """The latest year with both vehicle and population cells: two narrow aggregates, so that later scans can be pruned to it."""
+    years = [df.select("year").distinct() for df in (veh, pop)]
+    return years[0].join(years[1], "year").agg(F.max("year")).first()[0]
+
+
+def latest_vehicle_ownership(veh: DataFrame, pop: DataFrame, members: DataFrame, types: DataFrame, ages: Sequence[str] = ADULT_BANDS) -> DataFrame:
+    """Vehicles of every type per adult in each municipality, for the latest year both cubes publish.
+
+    A municipality without cells or with a NULL one in that year has population
+    0 and no rates.  Names come from the member and type lists.
+    """
+    munis = municipalities(members)
+    known = munis.select(F.col("municipality_code").alias("region_code"))
+    vehicles = select_cells(veh, content_code=VEHICLES_IN_USE).join(known, "region_code", "left_semi")
+    year = latest_common_year(vehicles, adult_cells(pop, None, ages).join(known, "region_code", "left_semi"))
+    people = adult_population_sums(pop, is_municipality("region_code"), [str(year)], ages).select("region_code", "population")
+    cells = vehicles.where(F.col("year") == F.lit(year)).groupBy("region_code", "vehicle_code", "year").agg(F.max("vehicles").alias("vehicles"))
+    named = (
+        cells.join(people, "region_code", "left")
+        .withColumn("population", F.coalesce("population", F.lit(0)).cast("bigint"))
+        .join(munis.withColumnRenamed("municipality_code", "region_code"), "region_code")
+        .join(county_dimension(members), "county_code", "left").join(types, "vehicle_code", "left")
+    )
+    return named.select(
+        F.col("region_code").alias("municipality_code"), "municipality_name", "county_code", "county_name", "vehicle_code", "vehicle_name",
+        "year", "vehicles", "population", ratio("vehicles", "population").alias("vehicles_per_capita"),
+    )
+
+
 def county_car_ownership(municipal_rates: DataFrame, members: DataFrame) -> DataFrame:
     """County rates from summed counts (not averaged rates).
 
@@ -149,7 +180,6 @@ def dashboard_rates_by_name(
     +Infinity and 0/0 is NaN.  Kept for comparison with ``vehicles_per_capita``.
     """
     from lanstat.functions.labels import code_from_label, trim_leading_space
-    from lanstat.plans.population import adult_cells
 
     munis = municipalities_in_county(members, county)
     codes = munis.select(F.col("municipality_code").alias("region_code"))

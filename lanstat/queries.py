@@ -23,10 +23,11 @@ from lanstat.operators import geography as geo
 from lanstat.operators.cells import distinct_cells, select_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
 from lanstat.operators.ranking import with_position
-from lanstat.plans import analysis, jobs, landings, ownership, population, subareas, vehicles
+from lanstat.plans import analysis, jobs, landings, ownership, population, projection, subareas, vehicles
 from lanstat.session import new_run_dir
 from lanstat.sources.tables import POPULATION_KEY, Tables
 from lanstat.streaming import landings as landings_stream
+from lanstat.streaming import live_rates
 
 
 # --- dimensions -------------------------------------------------------------
@@ -123,6 +124,24 @@ def county_car_ownership(spark: SparkSession, base_dir: str, year: str = REPORT_
     return ownership.county_car_ownership(r, t.region_members)
 
 
+def latest_vehicle_ownership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles of every type per adult in every municipality, for the latest year both cubes publish."""
+    t = Tables(spark, base_dir)
+    return ownership.latest_vehicle_ownership(t.vehicle_cube, t.population_cube, t.region_members, t.vehicle_types)
+
+
+# --- projections ------------------------------------------------------------------
+
+def cohort_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population of 2024 by region, sex and age band, following each cohort from 2014 to 2019."""
+    return projection.cohort_projection(Tables(spark, base_dir).population_cube)
+
+
+def projection_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well cohorts and straight lines up to 2017 foretell the adult population of 2022."""
+    return projection.projection_backtest(Tables(spark, base_dir).population_cube).select("level", "method", "regions", "mean_error", "mean_absolute_error")
+
+
 # --- cube operators -------------------------------------------------------------
 
 def cube_slice(spark: SparkSession, base_dir: str, county_code: str = "01") -> DataFrame:
@@ -483,6 +502,8 @@ ingest_landed_responses = jobs.ingest_landed_responses
 upsert_population_cube = jobs.upsert_population_cube
 upsert_vehicle_cube = jobs.upsert_vehicle_cube
 dashboard_refresh = jobs.dashboard_refresh
+recover_missing_cells = jobs.recover_missing_cells
+cube_history = jobs.cube_history
 
 
 # --- streaming ---------------------------------------------------------------------------------
@@ -522,6 +543,17 @@ def stream_response_quality(spark: SparkSession, base_dir: str, out_dir: str | N
     return landings_stream.quality_counts(spark, out)
 
 
+def live_ownership_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cars per adult of every municipality and year, kept current while responses arrive.
+
+    Runs the stream until the landed files are consumed; a later run with the
+    same ``out_dir`` goes on where this one stopped.
+    """
+    out = out_dir or new_run_dir(spark, "live_ownership_rates")
+    live_rates.start(_stream_landings(spark, base_dir), base_dir, out).awaitTermination()
+    return live_rates.current_rates(spark, out)
+
+
 # --- analyses ------------------------------------------------------------------------------------
 
 def reference_name_join_rates(spark: SparkSession, base_dir: str, county=FIRST_COUNTY) -> DataFrame:
