@@ -19,6 +19,7 @@ import unicodedata
 from array import array
 from collections import defaultdict
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import regex
@@ -65,6 +66,7 @@ class PrefixEncoder:
             self.entries.add_word(text, token)
             self.lengths[token] = len(text)
         self.entries.make_automaton()
+        self.longest = max(self.lengths.values())
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marked = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
@@ -162,22 +164,65 @@ class PrefixEncoder:
         """Token ids of a stretch without white space."""
         return [k for p in self.spell(word) for k in ([p] if isinstance(p, int) else self.encode_piece(p))]
 
-    def prefix_counts(self, word: str) -> list[int]:
-        """Token counts of ``word[:1]``, ``word[:2]`` ... up to the whole word.
+    def _piece_prefixes(self, piece: str) -> list[int]:
+        """Token counts of ``piece[:0]``, ``piece[:1]`` ... ``piece``, each as a piece of its own, whose last token carries the word end.
 
-        One walk serves all prefixes that only end a plain run of letters
-        earlier; the others (special strings, contractions, characters that
-        change length when normalised) are few and encoded by themselves.
+        One walk settles all tokens but the last; those that can close a prefix
+        are no longer than the longest entry, so only that much is looked at.
         """
-        if not (word.isascii() and word.isalpha()):
-            return [len(self.encode(word[:k])) for k in range(1, len(word) + 1)]
-        low = word.lower()
-        inner, counts = [0], []
-        for j, (_, start, _) in enumerate(self._walk(low)[1:-1], 1):
-            inner.append(inner[start] + 1)
-            counts.append(inner[self._walk(low[:j])[-1][1]] + 1)
+        ends, inner, counts = self._walk(piece), [0], [0]
+        for j in range(1, len(piece) + 1):
+            inner.append(inner[ends[j][1]] + 1 if ends[j] else 0)
+            tail = piece[max(0, j - self.longest) : j] + _END
+            for at, token in self.entries.iter(tail):
+                if at == len(tail) - 1:
+                    start = j + 1 - self.lengths[token]
+                    if ends[start] is not None and self._meets(ends[start][0], token):
+                        counts.append(inner[start] + 1)
+                        break
+        return counts
+
+    def _part_prefixes(self, part: str) -> list[int]:
+        """Token counts of ``part[:0]``, ``part[:1]`` ... ``part``, which holds no special string."""
+        low = _normal(part)
+        if len(low) != len(part) or any(len(c.lower()) > 1 for c in set(part)) or not unicodedata.is_normalized("NFC", part):
+            return [len(self._encode_part(part[:k])) for k in range(len(part) + 1)]
+        plain, counts, done = part.isascii() and part.isprintable(), [0], 0
+        for found in _PIECES.finditer(low):
+            piece = found[0]
+            if piece[0] == "'" and piece[1:].isalpha():  # a contraction falls into other pieces when it is cut
+                own = [len(self._encode_part(piece[:k])) for k in range(len(piece) + 1)]
+            elif plain:
+                own = self._piece_prefixes(piece)
+            else:
+                every = self._piece_prefixes("".join(map(self.letters.__getitem__, piece.encode())))
+                own = [every[k] for k in accumulate((len(c.encode()) for c in piece), initial=0)]
+            counts += [done + n for n in own[1:]]
+            done += own[-1]
         return counts
 
+    def _encode_part(self, part: str) -> list[int]:
+        return [k for p in self._split(part) for k in self.encode_piece(p)] if part else []
+
+    def prefix_counts(self, word: str) -> list[int]:
+        """Token counts of ``word[:1]``, ``word[:2]`` ... up to the whole word, a stretch without white space.
+
+        The time grows with the word's length, however long the stretch; only
+        parts whose characters change in number when normalised are encoded
+        anew for each prefix.
+        """
+        counts, done, before = [0], 0, ""
+        for part in self.marked.split(word) if self.marked and "<" in word else [word]:
+            if part in self.special:  # cut short, it is ordinary text that goes on from the part before
+                base = done - len(self._encode_part(before))
+                counts += [base + len(self._encode_part(before + part[:k])) for k in range(1, len(part))] + [done + 1]
+                done, before = done + 1, ""
+            else:
+                own = self._part_prefixes(part)
+                counts += [done + n for n in own[1:]]
+                done, before = done + own[-1], part
+        return counts[1:]
+
 
 def _normal(text: str) -> str:
     # Each character is lower-cased by itself: a closing sigma stays the ordinary one.
