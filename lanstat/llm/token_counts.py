@@ -11,13 +11,20 @@ from lanstat.llm.bpe import encoder, word_counts, words
 COUNTED = "n_tokens int, fitting_chars int"
 
 
+_SLACK = 100  # tokens over the limit from which no longer prefix fits again
+
+
 def fitting_prefix(text: str, limit: int, path: str) -> int:
     """Characters of the longest prefix of ``text`` that has at most ``limit`` tokens."""
     counts, used, at = word_counts(path), 0, 0
     for word in words(text):
         start = text.index(word, at)
         if used + counts[word] > limit:
-            fitting = [k for k, n in enumerate(encoder(path).prefix_counts(word), 1) if used + n <= limit]
+            size, within = 4 * limit, encoder(path).prefix_counts(word[: 4 * limit])
+            while size < len(word) and used + within[-1] <= limit + _SLACK:
+                size *= 2
+                within = encoder(path).prefix_counts(word[:size])
+            fitting = [k for k, n in enumerate(within, 1) if used + n <= limit]
             return start + (fitting[-1] if fitting else 0)
         used, at = used + counts[word], start + len(word)
     return len(text)
