@@ -17,7 +17,7 @@ from lanstat.operators import geography as geo
 from lanstat.operators.cells import distinct_cells
 from lanstat.operators.geography import ALL_COUNTIES, FIRST_COUNTY
 from lanstat.operators.merge import landed_candidates, merge_into_merged, merge_into_stored
-from lanstat.plans import history, landings, ownership, population, recovery
+from lanstat.plans import county_totals, history, landings, ownership, population, recovery, stores, vehicles
 from lanstat.session import new_run_dir
 from lanstat.sources import landing
 from lanstat.sources.export import read_csv_text, read_parquet, write_csv, write_parquet
@@ -193,6 +193,52 @@ def cube_history(
     return write_and_read(spark, history.continued_history(previous, landed, new), f"{out}/history")
 
 
+def running_county_totals(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, previous_dir: str | None = None, responses: DataFrame | None = None
+) -> DataFrame:
+    """Keep stored county totals in step with the landed population cells.
+
+    Without ``previous_dir`` the totals start from the stored cube; with it, from
+    what an earlier run wrote there.  Writes ``cells``, all that have landed, and
+    ``totals``; returns the totals.
+    """
+    out = out_dir or new_run_dir(spark, "running_county_totals")
+    t = Tables(spark, base_dir)
+    responses = t.landed_responses if responses is None else responses
+    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "population"), copies=True), POPULATION_KEY, "population")
+    previous = None if previous_dir is None else spark.read.parquet(f"{previous_dir}/cells")
+    touched = write_and_read(spark, county_totals.revised(t.population_cube, landed, previous), f"{out}/changes")
+    kept = touched if previous is None else previous.join(touched, county_totals.CELL, "left_anti").unionByName(touched)
+    write_parquet(kept, f"{out}/cells")
+    totals = county_totals.starting_totals(t.population_cube) if previous_dir is None else spark.read.parquet(f"{previous_dir}/totals")
+    return write_and_read(spark, county_totals.updated_totals(totals, touched), f"{out}/totals")
+
+
+def county_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store both cubes by county, so that a county's pages read that county's files only.
+
+    Writes ``population`` and ``vehicles``; returns what each holds by county.
+    """
+    out = out_dir or new_run_dir(spark, "county_store")
+    t, parts = Tables(spark, base_dir), []
+    for value, cube in (("population", t.population_cube), ("vehicles", t.vehicle_cube)):
+        stored = stores.write_by_county(cube, f"{out}/{value}")
+        held = [F.count_distinct("region_code").alias("regions"), F.count(F.lit(1)).alias("cells"), F.count_if(F.col(value).isNull()).alias("missing_cells")]
+        parts.append(stored.groupBy(F.lit(value).alias("cube"), "county_code").agg(*held))
+    return parts[0].unionByName(parts[1])
+
+
+def ranking_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each year's nationwide ranking of small areas by cars per adult in pages; return all pages.
+
+    ``lanstat.plans.stores.open_pages`` opens one of them.
+    """
+    out = out_dir or new_run_dir(spark, "ranking_pages")
+    t = Tables(spark, base_dir)
+    stores.write_pages(stores.ranking(vehicles.subarea_vehicles_per_capita(t.vehicle_cube, t.population_cube)), f"{out}/pages")
+    return stores.open_pages(spark, f"{out}/pages")
+
+
 def dashboard_refresh(
     spark: SparkSession, base_dir: str, year: str = REPORT_YEAR, out_dir: str | None = None,
     previous_dir: str | None = None, responses: DataFrame | None = None,

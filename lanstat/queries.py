@@ -504,6 +504,9 @@ upsert_vehicle_cube = jobs.upsert_vehicle_cube
 dashboard_refresh = jobs.dashboard_refresh
 recover_missing_cells = jobs.recover_missing_cells
 cube_history = jobs.cube_history
+running_county_totals = jobs.running_county_totals
+county_store = jobs.county_store
+ranking_pages = jobs.ranking_pages
 
 
 # --- streaming ---------------------------------------------------------------------------------
