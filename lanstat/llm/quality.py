@@ -15,6 +15,8 @@ from lanstat.llm.samples import labelled
 
 WIDTH = 6  # bytes that a filter sees
 HALF = 128  # chunks are two halves long and start at each half
+BLOCK = 512 * HALF  # bytes whose answers are held at once
+LONGEST = 1 << 18  # bytes of the longest text to learn from; every text is scored whole
 
 
 @dataclass
@@ -36,12 +38,18 @@ class Quality:
         total = total.reshape(-1, HALF, total.shape[1])
         return codes, total, total.max(axis=1)
 
+    def greatest(self, text: bytes) -> np.ndarray:
+        """Each half chunk's greatest answer by filter, for the whole text, block by block."""
+        text = text.ljust(WIDTH, b"\0")
+        starts = range(0, len(text) - WIDTH + 1, BLOCK)
+        return np.concatenate([self.answers(text[at : at + BLOCK + WIDTH - 1])[2] for at in starts])
+
     @staticmethod
     def chunks(halves: np.ndarray) -> np.ndarray:
         return np.tanh(np.maximum(halves[:-1], halves[1:]) if len(halves) > 1 else halves)
 
     def score(self, text: bytes) -> float:
-        pooled = self.chunks(self.answers(text)[2])
+        pooled = self.chunks(self.greatest(text))
         seen = np.concatenate([pooled.max(axis=0), pooled.min(axis=0), pooled.mean(axis=0), [1.0]])
         return float(1 / (1 + math.exp(-max(-50.0, min(50.0, float(seen @ self.head))))))
 
@@ -84,8 +92,8 @@ def fit_texts(texts: list[bytes], labels: list[int], filters: int = 16, epochs:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 1500, key: str = "doc_id", text: str = "text") -> Quality:
-    """Fit on at most ``most`` labelled documents of each class, which :func:`labelled` chooses."""
-    rows = labelled(docs, labels, label, most, key, text).orderBy(F.xxhash64(text), label).collect()
+    """Fit on at most ``most`` labelled documents of each class, which :func:`labelled` chooses, those over LONGEST left out."""
+    rows = labelled(docs.where(F.coalesce(F.octet_length(text), F.lit(0)) <= LONGEST), labels, label, most, key, text).orderBy(F.xxhash64(text), label).collect()
     return fit_texts([(r[text] or "").encode() for r in rows], [int(r[label]) for r in rows])
 
 
