@@ -162,7 +162,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     # Which marks occur twice is counted on their first 40 bits: short rows, and a chance match only keeps a mark more.
     brief = F.shiftrightunsigned("mark", 24).alias("brief")
     shared = entries.groupBy(brief).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    hits = entries.withColumn("brief", brief).join(broadcast_if_small(shared), "brief").distinct()
+    hits = entries.withColumn("brief", brief).join(shared, "brief").distinct()
     own = Window.partitionBy("print")
     rare = hits.withColumns({"rank": F.row_number().over(own.orderBy("times", "mark")), "all": F.count(F.lit(1)).over(own)}).where("rank <= all - need + 1")
     rare = rare.select("mark", "print").checkpoint()
