@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 NAMES = ("passw", "secret", "token", "api_key", "apikey")
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
-#: Strings worth testing: 20 characters or more of an encoding's alphabet, letters and digits among them.
-CODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+#: Strings worth testing: 20 characters or more of an encoding's alphabet, with a letter and a digit or a capital after
+#: a small letter.  Shorter strings and plain words tell the tests too little: ordinary text would pass for random.
+CODED = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])(?=[A-Za-z+/_-]*[0-9]|[A-Z+/_-]*[a-z][a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}+"
 
 #: Encodings from the narrowest: name, pattern of its alphabet, size, pattern of the alphabet's lower half.
 ENCODINGS = [
@@ -27,22 +30,62 @@ KINDS = ("assign", "access", "hex", "random")
 DISMISSED_WRONGLY = 0.01
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array by ``combine``: each step doubles how far back a total reaches, so n values take log n steps."""
+
+    def step(totals: Column, reach: Column) -> Column:
+        further = F.zip_with(F.slice(totals, reach + 1, F.size(totals)), F.slice(totals, F.lit(1), F.size(totals) - reach), combine)
+        return F.concat(F.slice(totals, F.lit(1), reach), further)
+
+    reaches = F.array(*(F.lit(1 << k) for k in range(31)))
+    return _bind(values, lambda v: F.aggregate(F.filter(reaches, lambda r: r < F.size(v)), v, step))
+
+
+def _further(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def _places(text: Column, pattern: str, may_match: Column) -> Column:
     """Matches of ``pattern`` from left to right: array of (first, end, value), in code points.
 
-    The pieces between the matches give their places.
+    The lengths of the matches and of the pieces between them add up to their places.
     """
-    hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    none = F.lit(None).cast("array<struct<first:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array()).cast("array<struct<first:int,end:int,value:string>>").alias("found"))
 
-    def step(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["gap"])
-        end = first + F.length(pair["hit"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(first.alias("first"), end.alias("end"), pair["hit"].alias("value")))).alias("found"))
+    def placed(hits: Column) -> Column:
+        before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        ends = _running(F.zip_with(hits, before, lambda hit, gap: F.length(gap) + F.length(hit)), lambda a, b: a + b)
+        return F.zip_with(hits, ends, lambda hit, end: F.struct((end - F.length(hit)).alias("first"), end.alias("end"), hit.alias("value")))
 
-    pairs = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-    return F.when(may_match, F.aggregate(pairs, start, step, lambda state: state["found"])).otherwise(start["found"])
+    none = F.array().cast("array<struct<first:int,end:int,value:string>>")
+    return F.when(may_match, _bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(none)
+
+
+def _apart(found: Column, known: Column) -> Column:
+    """Those of ``found`` that overlap none of ``known``.
+
+    In order of where a known span starts and a found one ends, the furthest
+    end of the known spans so far tells whether one reaches into the found one.
+    """
+    value = lambda m, of: F.struct(m["first"].alias("first"), m["end"].alias("end"), of.alias("value"))
+    event = lambda at, late, reach, m: F.struct(at.alias("at"), F.lit(late).alias("late"), reach.alias("reach"), m.alias("match"))
+    events = F.array_sort(
+        F.concat(
+            F.transform(found, lambda m: event(m["end"], 0, F.lit(0), value(m, m["value"]))),
+            F.transform(known, lambda m: event(m["first"], 1, m["end"], value(m, F.lit("")))),
+        )
+    )
+
+    def free(ordered: Column) -> Column:
+        reach = _running(F.transform(ordered, lambda e: e["reach"]), _further)
+        judged = F.zip_with(ordered, reach, lambda e, r: F.when((e["late"] == 0) & (r <= e["match"]["first"]), e["match"]))
+        return F.filter(judged, lambda m: m.isNotNull())
+
+    return F.when((F.size(found) > 0) & (F.size(known) > 0), _bind(events, free)).otherwise(found)
 
 
 def _tail(z: Column) -> Column:
@@ -94,13 +137,16 @@ def _random(tested: Column) -> Column:
     string's share of that allowance follows its length, since short strings
     can tell little.
     """
-    count = F.size(tested)
-    lengths = F.aggregate(tested, F.lit(0.0), lambda total, t: total + t["end"] - t["first"])
-    own = lambda t: t["p"] * lengths / ((t["end"] - t["first"]) * count)
-    ranked = F.array_sort(F.transform(tested, own))
-    passed = F.filter(F.transform(ranked, lambda p, k: F.when(p <= DISMISSED_WRONGLY * (k + 1) / count, p)), lambda p: p.isNotNull())
-    bar = F.coalesce(F.array_max(passed), F.lit(-1.0))
-    return F.filter(tested, lambda t: own(t) > bar)
+    length = lambda t: t["end"] - t["first"]
+    total = F.aggregate(tested, F.lit(0.0), lambda sum_, t: sum_ + length(t))
+    weighed = _bind(total / F.size(tested), lambda mean: F.transform(tested, lambda t: F.struct((t["p"] * mean / length(t)).alias("p"), t.alias("span"))))
+
+    def standing(found: Column) -> Column:
+        ranked = F.array_sort(F.transform(found, lambda t: t["p"]))
+        passed = F.zip_with(ranked, F.sequence(F.lit(1), F.size(found)), lambda p, rank: F.when(p <= DISMISSED_WRONGLY * rank / F.size(found), p))
+        return _bind(F.coalesce(F.array_max(passed), F.lit(-1.0)), lambda bar: F.transform(F.filter(found, lambda t: t["p"] > bar), lambda t: t["span"]))
+
+    return F.when(F.size(tested) > 0, _bind(weighed, standing)).otherwise(tested)
 
 
 def with_secrets(df: DataFrame, text: str = "text", name: str = "secrets") -> DataFrame:
@@ -127,7 +173,7 @@ def with_secrets(df: DataFrame, text: str = "text", name: str = "secrets") -> Da
     )
     kinds = [F.transform(F.col(raw)[k], as_span(rank)) for rank, k in enumerate(KINDS[:3])]
     found = found.withColumn(known, F.concat(*kinds))
-    apart = F.filter(F.col(raw)["coded"], lambda m: ~F.exists(F.col(known), lambda k: (k["first"] < m["end"]) & (m["first"] < k["end"])))
+    apart = _apart(F.col(raw)["coded"], F.col(known))
     found = found.withColumn(tested, F.transform(apart, lambda m: F.struct(m["first"].alias("first"), m["end"].alias("end"), randomness(m["value"]).alias("p"))))
     spans = F.array_sort(F.concat(F.col(known), F.transform(_random(F.col(tested)), as_span(3))))
     return found.withColumn(name, F.when((F.size(known) > 0) | (F.size(tested) > 0), spans).otherwise(F.col(known))).drop(raw, known, tested)
@@ -141,11 +187,12 @@ def written(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each span, or stretch of overlapping spans, replaced by ``mark``; unchanged without spans."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    reach = _running(F.transform(spans, lambda s: s["end"]), _further)
 
-    def step(state: Column, span: Column) -> Column:
-        ahead = F.concat(state["out"], F.substring(text, state["at"] + 1, span["first"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["first"] >= state["at"], ahead).otherwise(state["out"]).alias("out"))
+    def pieces(reached: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), F.slice(reached, F.lit(1), F.size(reached) - 1))
+        ahead = lambda s, at: F.when(s["first"] >= at, F.concat(F.substring(text, at + 1, s["first"] - at), F.lit(mark))).otherwise("")
+        rest = F.substring(text, F.element_at(reached, -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.zip_with(spans, before, ahead), ""), rest)
 
-    done = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return F.when(F.size(spans) > 0, _bind(reach, pieces)).otherwise(text)
