@@ -218,9 +218,9 @@ def population_by_year(
     years; it then gets a row for every year.  A year's population is the
     sum of its cells, 0 if it has none, and also 0 if any of them is NULL.
 
-    One aggregation per municipality reads every (year, age band, sex) cell,
-    so the dense year columns are a projection and the only exchange is the
-    aggregation's; names ride along as ``max`` of values fixed by the code.
+    One hash aggregation per municipality reads every (year, age band, sex)
+    cell, so the dense year columns are a projection; the names join the
+    aggregated rows, one per municipality.
     """
     dims = [("year", list(years)), ("age_code", list(ages)), ("sex_code", list(SEXES))]
 
@@ -231,14 +231,14 @@ def population_by_year(
         (name(y, a, s), f"{CLASS_INDEX} = {class_number(dims, (y, a, s))}")
         for y in years for a in ages for s in SEXES
     ]
-    spread = spread_cells(
-        _cells_with_names(pop, munis, list(years), ages), ["region_code"], "population", classes,
-        extra=[f"max({c}) AS {c}" for c in NAMES], index=class_index(dims),
-    )
+    names = munis.groupBy(F.col("municipality_code").alias("region_code")).agg(*[F.max(c).alias(c) for c in NAMES])
+    cells = adult_cells(pop, list(years), ages).where(is_municipality("region_code"))
+    chosen = cells.join(names.select("region_code"), "region_code", "left_semi")
+    spread = spread_cells(chosen, ["region_code"], "population", classes, index=class_index(dims)).join(names, "region_code")
     per_year = {}
     for y in years:
-        cells = [name(y, a, s) for a in ages for s in SEXES]
-        per_year[y] = f"CAST(CASE WHEN {any_of([has_null(n) for n in cells])} THEN 0 ELSE {total(cells)} END AS BIGINT)"
+        columns = [name(y, a, s) for a in ages for s in SEXES]
+        per_year[y] = f"CAST(CASE WHEN {any_of([has_null(n) for n in columns])} THEN 0 ELSE {total(columns)} END AS BIGINT)"
     wide = spread.selectExpr("region_code", *NAMES, *[f"{per_year[y]} AS y{y}" for y in years])
     dense = pivot_longer(wide, ["region_code", *NAMES], [f"y{y}" for y in years], "year", "population", lambda c: c[1:])
     return dense.select(

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanstat.functions.labels import to_number
+from lanstat.operators.joins import broadcast_if_small
+from lanstat.session import ensure_checkpoint_dir
 
 METADATA_BODY = (
     "title string, page int, variables array<struct<code: string, text: string, "
@@ -89,8 +91,17 @@ def metadata_quarantine(docs: DataFrame) -> DataFrame:
 # --- data responses ---------------------------------------------------------------
 
 def distinct_deliveries(responses: DataFrame) -> DataFrame:
-    """One row per response_id (rows sharing a response_id are copies of one delivery)."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response_id (rows sharing a response_id are copies of one delivery).
+
+    The repeated ids are found first, from the ids alone, so that only their
+    rows are shuffled with their bodies; all others stay where they are.
+    """
+    ensure_checkpoint_dir(responses.sparkSession)
+    counts = responses.groupBy(F.col("response_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = broadcast_if_small(counts.where("copies > 1").select("repeated_id"))
+    same = F.col("response_id").eqNullSafe(F.col("repeated_id"))
+    copies = responses.join(repeated, same, "left_semi").dropDuplicates(["response_id"])
+    return responses.join(repeated, same, "left_anti").unionByName(copies)
 
 
 def parse_responses(deliveries: DataFrame) -> DataFrame:
