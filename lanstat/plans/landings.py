@@ -167,12 +167,14 @@ def hot_municipalities(responses: DataFrame, threshold: float = 0.05) -> DataFra
 def merged_population_cube(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """The population cube with landed cells merged in: latest fetch wins per cell."""
     key = list(POPULATION_KEY)
-    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "population"), copies=True), key, "population")
-    return merge_into_stored(pop, landed, key, "population").select(*key, "population", "updated_at")
+    responses = responses.where(F.col("cube") == "population")
+    landed = landed_candidates(landing.landed_cells(responses, copies=True), key, "population")
+    return merge_into_stored(pop, landed, key, "population", landing.about_landed_cells(responses)).select(*key, "population", "updated_at")
 
 
 def merged_vehicle_cube(veh: DataFrame, responses: DataFrame) -> DataFrame:
     """The vehicle cube with landed cells merged in: latest fetch wins per cell."""
     key = list(VEHICLE_KEY)
-    landed = landed_candidates(landing.landed_cells(responses.where(F.col("cube") == "vehicles"), copies=True), key, "vehicles")
-    return merge_into_stored(veh, landed, key, "vehicles").select(*key, "vehicles", "updated_at")
+    responses = responses.where(F.col("cube") == "vehicles")
+    landed = landed_candidates(landing.landed_cells(responses, copies=True), key, "vehicles")
+    return merge_into_stored(veh, landed, key, "vehicles", landing.about_landed_cells(responses)).select(*key, "vehicles", "updated_at")

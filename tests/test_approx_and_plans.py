@@ -5,14 +5,17 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from lanstat import queries
 from lanstat.functions.regions import region_level
+from lanstat.operators import cells
+from lanstat.plans import history, recovery, stores
 from lanstat.plans.landings import merged_population_cube
 from lanstat.plans.subareas import population_by_subarea
-from lanstat.sources.tables import Tables
+from lanstat.sources.tables import POPULATION_KEY, Tables
 
 
 def test_distinct_regions_within_error(spark, sf001):
@@ -102,3 +105,9 @@ def test_landed_bodies_are_parsed_once_and_never_shuffled(spark, sf0001):
     # The winners of the landed cells are planned twice: as rows, and as the keys that leave the stored cube.
     assert plan.count("from_json") == plan.count("FileScan parquet") - 1
     assert "SortAggregate" not in _plan(queries.cube_labels(spark, sf0001))
+
+
+def test_stored_and_landed_cells_meet_in_one_shuffle(spark, sf0001):
+    t = Tables(spark, sf0001)
+    for df in (merged_population_cube(t.population_cube, t.landed_responses),):
+        assert _plan(df).count("Exchange") == 1
