@@ -64,7 +64,7 @@ def merged_cube(spark: SparkSession, cube: DataFrame, out_dir: str, kind: str) -
     """The cube with the cell log in ``out_dir`` merged in (latest fetch wins)."""
     key, value = (list(POPULATION_KEY), "population") if kind == "population" else (list(VEHICLE_KEY), "vehicles")
     log = spark.read.parquet(f"{out_dir}/cells")
-    return merge_into_stored(cube, landed_candidates(log, key, value), key, value).select(*key, value, "updated_at")
+    return merge_into_stored(cube, landed_candidates(log, key, value), key, value, log.count()).select(*key, value, "updated_at")
 
 
 def quarantine_log(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def current_cube(spark: SparkSession, base_dir: str, folders: list[str], kind: s
     log = log.where(F.col("cube") == kind)
     if touched is not None:
         stored, log = (df.join(touched, ["region_code", "year"], "left_semi") for df in (stored, log))
-    return merge_into_stored(stored, landed_candidates(log, key, kind), key, kind).select(*key, kind, "updated_at")
+    return merge_into_stored(stored, landed_candidates(log, key, kind), key, kind, log.count()).select(*key, kind, "updated_at")
 
 
 def current_rates(spark: SparkSession, out_dir: str) -> DataFrame:
