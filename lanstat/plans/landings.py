@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lanstat.functions.labels import is_digits
 from lanstat.functions.regions import landed_municipality
-from lanstat.operators.cells import distinct_cells
-from lanstat.operators.merge import landed_candidates, merge_into_stored
+from lanstat.operators.cells import together
+from lanstat.operators.merge import CELL_HASH, landed_candidates, merge_into_stored
 from lanstat.sources import landing
 from lanstat.sources.tables import POPULATION_KEY, VEHICLE_KEY
 
@@ -65,17 +65,20 @@ def late_landings(responses: DataFrame, late_hours: float = 24.0) -> DataFrame:
 def revision_log(pop: DataFrame, responses: DataFrame) -> DataFrame:
     """Per landed population cell: landings, distinct values, the cube's value, the latest landed
     value (latest fetch, ties by larger response), and whether the latest differs from the cube."""
-    cells = landing.landed_cells(responses.where(F.col("cube") == "population"), copies=True)
-    key = list(POPULATION_KEY)
-    stats = cells.groupBy(*key).agg(
-        F.count_distinct("response_id").alias("landings"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.max_by("value", F.struct("fetched_at", "response_id")).alias("latest_value"),
-    )
-    # Only cube cells that were landed matter: semi-join first, then drop copies.
-    landed_keys = stats.select(*key)
-    cube = distinct_cells(pop.select(*key, F.col("population").alias("cube_value")).join(landed_keys, key, "left_semi"))
-    return stats.join(cube, key, "left").select(
+    responses, key = responses.where(F.col("cube") == "population"), list(POPULATION_KEY)
+    landed = landing.landed_cells(responses, copies=True).select(*key, "response_id", "fetched_at", "value", F.lit(None).cast("long").alias("cube_value"))
+    none = {"response_id": F.lit(None).cast("long"), "fetched_at": F.lit(None).cast("timestamp"), "value": F.lit(None).cast("long")}
+    stored = pop.select(*key, F.col("population").alias("cube_value")).withColumns(none)
+    # Stored and landed cells meet in one shuffle; a cell's landings are counted where they meet.
+    rows = together(landed.unionByName(stored), key, pop.count() + landing.about_landed_cells(responses)).withColumn(CELL_HASH, F.xxhash64(*key))
+    fetch = F.when(F.col("response_id").isNotNull(), F.struct("fetched_at", "response_id"))
+    found = rows.groupBy(CELL_HASH, *key).agg(
+        F.size(F.collect_set("response_id")).cast("long").alias("landings"),
+        F.size(F.collect_set("value")).cast("long").alias("distinct_values"),
+        F.max("cube_value").alias("cube_value"),
+        F.max_by("value", fetch).alias("latest_value"),
+    ).where("landings > 0")
+    return found.select(
         *key, "landings", "distinct_values", "cube_value", "latest_value",
         (~F.col("latest_value").eqNullSafe(F.col("cube_value"))).alias("changed"),
     )

@@ -109,5 +109,5 @@ def test_landed_bodies_are_parsed_once_and_never_shuffled(spark, sf0001):
 
 def test_stored_and_landed_cells_meet_in_one_shuffle(spark, sf0001):
     t = Tables(spark, sf0001)
-    for df in (merged_population_cube(t.population_cube, t.landed_responses),):
+    for df in (merged_population_cube(t.population_cube, t.landed_responses), queries.revision_log(spark, sf0001)):
         assert _plan(df).count("Exchange") == 1
