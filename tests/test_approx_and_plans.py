@@ -109,5 +109,6 @@ def test_landed_bodies_are_parsed_once_and_never_shuffled(spark, sf0001):
 
 def test_stored_and_landed_cells_meet_in_one_shuffle(spark, sf0001):
     t = Tables(spark, sf0001)
-    for df in (merged_population_cube(t.population_cube, t.landed_responses), queries.revision_log(spark, sf0001)):
+    landed = t.population_cube.select(*POPULATION_KEY, "population", F.current_timestamp().alias("landed_at"), F.current_timestamp().alias("fetched_at"), F.lit(1).cast("long").alias("response_id"))
+    for df in (merged_population_cube(t.population_cube, t.landed_responses), queries.revision_log(spark, sf0001), history.periods(t.population_cube, landed)):
         assert _plan(df).count("Exchange") == 1
