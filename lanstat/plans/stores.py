@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanstat.functions.regions import is_area_group, is_small_area
-from lanstat.operators.cells import distinct_cells
+from lanstat.operators.cells import TASK_ROWS, distinct_cells
 from lanstat.operators.ranking import with_position
 from lanstat.sources.export import read_parquet, write_parquet
 
@@ -20,10 +20,12 @@ def write_by_county(cube: DataFrame, path: str) -> DataFrame:
     An area group's county follows its prefix; the nation is stored under its
     own code.  Cells are laid down in order of county and region, so a large
     county is spread over several tasks and a small one fills few files.
+    Copies of a cell fall together there and are dropped in place.
     """
     county = F.when(is_area_group("region_code"), F.substring("region_code", 6, 2)).otherwise(F.substring("region_code", 1, 2))
-    cells = distinct_cells(cube).withColumn("county_code", county)
-    write_parquet(cells.repartitionByRange("county_code", "region_code", "year").sortWithinPartitions("county_code", "region_code", "year"), path, ["county_code"])
+    order = ["county_code", "region_code", "year"]
+    cells = distinct_cells(cube.withColumn("county_code", county).repartitionByRange(max(1, -(-cube.count() // TASK_ROWS)), *order))
+    write_parquet(cells.sortWithinPartitions(*order), path, ["county_code"])
     return read_parquet(cube.sparkSession, path, cells.schema)
 
 

@@ -112,3 +112,12 @@ def test_stored_and_landed_cells_meet_in_one_shuffle(spark, sf0001):
     landed = t.population_cube.select(*POPULATION_KEY, "population", F.current_timestamp().alias("landed_at"), F.current_timestamp().alias("fetched_at"), F.lit(1).cast("long").alias("response_id"))
     for df in (merged_population_cube(t.population_cube, t.landed_responses), queries.revision_log(spark, sf0001), history.periods(t.population_cube, landed)):
         assert _plan(df).count("Exchange") == 1
+
+
+def test_tasks_grow_in_number_not_in_size(spark, sf0001, scratch, monkeypatch):
+    pop = Tables(spark, sf0001).population_cube
+    most = pop.count() // 20
+    monkeypatch.setattr(stores, "TASK_ROWS", most)
+    stored = stores.write_by_county(pop, os.path.join(scratch, "store-by-tasks"))
+    for df, task in ((stored, F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)),):
+        assert df.groupBy(task.alias("task")).count().agg(F.max("count")).first()[0] < 3 * most
