@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanstat.codes import AGE_TOTAL, ALL_BANDS, POPULATION_CONTENT, SEX_TOTAL, SEXES
-from lanstat.operators.cells import CLASS_INDEX, cell_value, class_index, select_cells, spread_cells
+from lanstat.operators.cells import CLASS_INDEX, cell_value, class_index, select_cells, spread_cells, together
 from lanstat.sources.tables import POPULATION_KEY
 
 AGES = (AGE_TOTAL, *ALL_BANDS)
@@ -133,7 +133,9 @@ def completed_cube(pop: DataFrame, missing: DataFrame) -> DataFrame:
     """Every cell once by its key, with the recovered counts of ``missing`` in place; published counts stay as they are."""
     key = list(POPULATION_KEY)
     found = missing.where("status = 'recovered'").withColumn("content_code", F.lit(POPULATION_CONTENT)).select(*key, "population")
-    published = pop.where(F.col("population").isNotNull()).select(*key, "population").dropDuplicates(key)
-    still = pop.where(F.col("population").isNull()).select(*key, "population").dropDuplicates(key).join(found.select(*key), key, "left_anti")
+    number = pop.count()
+    once = lambda cells: together(cells.select(*key, "population"), key, number).dropDuplicates(key)
+    published = once(pop.where(F.col("population").isNotNull()))
+    still = once(pop.where(F.col("population").isNull())).join(found.select(*key), key, "left_anti")
     flagged = [df.withColumn("recovered", F.lit(new)) for df, new in ((published, False), (found, True), (still, False))]
     return flagged[0].unionByName(flagged[1]).unionByName(flagged[2])

@@ -117,7 +117,9 @@ def test_stored_and_landed_cells_meet_in_one_shuffle(spark, sf0001):
 def test_tasks_grow_in_number_not_in_size(spark, sf0001, scratch, monkeypatch):
     pop = Tables(spark, sf0001).population_cube
     most = pop.count() // 20
+    monkeypatch.setattr(cells, "TASK_ROWS", most)
     monkeypatch.setattr(stores, "TASK_ROWS", most)
     stored = stores.write_by_county(pop, os.path.join(scratch, "store-by-tasks"))
-    for df, task in ((stored, F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)),):
+    whole = recovery.completed_cube(pop, recovery.missing_counts(pop))
+    for df, task in ((stored, F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)), (whole, F.spark_partition_id())):
         assert df.groupBy(task.alias("task")).count().agg(F.max("count")).first()[0] < 3 * most
