@@ -23,6 +23,8 @@ from lanstat.operators.joins import broadcast_if_small
 from lanstat.session import ensure_checkpoint_dir
 
 BLOCK = 256  # documents that meet another block at once
+ENOUGH = 3  # marks that candidates share, if their first fragments hold that many
+CROWD = 256  # documents with one mark, beyond which all of them count as candidates
 COLUMNS = 4096  # shingles of a fragment whose overlaps are counted at once
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -133,6 +135,23 @@ def _linked(percent: int):
     return task
 
 
+def _candidates(rare: DataFrame) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) that may share enough marks.
+
+    Pairs are counted where a mark has few sets.  Those of a crowded mark hang on
+    its least one, if they have enough crowded marks to be similar by these alone.
+    """
+    marks = rare.groupBy("mark").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    crowded = F.col("sets") > CROWD
+    met = rare.join(marks, "mark").withColumn("crowds", F.count_if(crowded).over(Window.partitionBy("print")))
+    alone = met.where(crowded & (F.col("crowds") >= F.col("enough"))).select("mark", "print")
+    hung = alone.join(alone.groupBy("mark").agg(F.min("print").alias("b")), "mark").select(F.col("print").alias("a"), "b")
+    one, other = (met.where(~crowded).select("mark", *(F.col(c).alias(to) for c, to in (("print", n), ("enough", f"enough_{n}"), ("crowds", f"crowds_{n}")))) for n in "ab")
+    missing = F.greatest("enough_a", "enough_b") - F.least("crowds_a", "crowds_b")
+    pairs = one.join(other, "mark").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max(missing).alias("missing"))
+    return hung.unionByName(pairs.where("shared >= missing").select("a", "b"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """(key, ``n_shingles``, ``component_id``) for each row of ``df``.
 
@@ -144,9 +163,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
 
     Equal sets count once until the end.  Similar sets share ``need`` shingles of
     their first fragments (marks), so they still meet when each leaves out its
-    ``need - 1`` most frequent ones:
-    widespread passages bring no strangers together, and sets that share too
-    few marks drop out.  The rest form groups of candidates.  Within a group only
+    ``need - ENOUGH`` most frequent ones, and share ENOUGH of the others:
+    neither widespread passages nor a chance mark bring strangers together,
+    however many documents there are.  The rest form groups of candidates.  Within a group only
     sets of similar sizes are compared, BLOCK by BLOCK, and only a spanning
     tree of their links leaves the task.
     """
@@ -164,14 +183,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     shared = entries.groupBy(brief).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     hits = entries.withColumn("brief", brief).join(shared, "brief").distinct()
     own = Window.partitionBy("print")
-    rare = hits.withColumns({"rank": F.row_number().over(own.orderBy("times", "mark")), "all": F.count(F.lit(1)).over(own)}).where("rank <= all - need + 1")
-    rare = rare.select("mark", "print").checkpoint()
-    meeting = rare.groupBy("mark").agg(F.min("print").alias("least"))
-    groups = components(rare.join(meeting, "mark").select(F.col("print").alias("a"), F.col("least").alias("b")))
+    rare = hits.withColumns({"rank": F.row_number().over(own.orderBy("times", "mark")), "all": F.count(F.lit(1)).over(own)}).withColumn("enough", F.least("need", F.lit(ENOUGH))).where("rank <= all - need + enough")
+    rare = rare.select("mark", "print", "enough").checkpoint()
+    groups = components(_candidates(rare))
 
     step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + F.lit(1e-9)).cast("int")
-    members = groups.join(classes, F.col("node") == F.col("print")).select("id", "component", F.explode(F.array(step, step - 1)).alias("step"))
-    sizes = members.groupBy("component", "step").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = groups.join(classes, F.col("node") == F.col("print")).select("id", "component", F.posexplode(F.array(step, step - 1)).alias("guest", "step"))
+    # Guests of the next greater size meet each other at their own step.
+    sizes = members.groupBy("component", "step").agg(F.count(F.lit(1)).alias("n"), F.min("guest").alias("guest")).where("n > 1 AND guest = 0").drop("guest")
     places = members.join(sizes, ["component", "step"]).groupBy("id").agg(F.collect_list(F.struct("component", "step", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))).alias("places"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
