@@ -102,7 +102,7 @@ def _plan(df) -> str:
 def test_landed_bodies_are_parsed_once_and_never_shuffled(spark, sf0001):
     t = Tables(spark, sf0001)
     plan = _plan(merged_population_cube(t.population_cube, t.landed_responses))
-    # The winners of the landed cells are planned twice: as rows, and as the keys that leave the stored cube.
+    # One scan reads the stored cube, the other the landed bodies.
     assert plan.count("from_json") == plan.count("FileScan parquet") - 1
     assert "SortAggregate" not in _plan(queries.cube_labels(spark, sf0001))
 
