@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def texts_as_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; a null text counts as empty."""
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+def texts_as_bytes(column: pa.Array, rows: int = 500) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, copied ``rows`` texts at a time; a null text counts as empty."""
+    for at in range(0, len(column), rows):
+        for text in column.slice(at, rows).cast(pa.binary()).to_pylist():
+            yield text or b""
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -230,16 +230,23 @@ def _normal(text: str) -> str:
 
 
 class Remembered(dict):
-    """Results of ``work`` by word; it starts afresh when full, so its memory is bounded."""
+    """Results of ``work`` by word, of twice ``most`` words at most.
 
-    def __init__(self, work, most: int = 1_200_000) -> None:
+    When full, it starts afresh but keeps the last ``most`` words aside, so
+    those that recur come back without work and rare ones are forgotten.
+    """
+
+    def __init__(self, work, most: int = 150_000) -> None:
         super().__init__()
-        self.work, self.most = work, most
+        self.work, self.most, self.before = work, most, {}
 
     def __missing__(self, word: str):
-        found = self.work(word)
+        found = self.before.get(word)
+        if found is None:
+            found = self.work(word)
         if len(word) <= 48:
             if len(self) >= self.most:
+                self.before = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -263,10 +270,9 @@ def word_counts(path: str) -> Remembered:
 def word_ids(path: str) -> Remembered:
     """Token ids by word as little-endian unsigned 32-bit numbers, shared by all tasks of a worker.
 
-    Where only ids are asked for, the library's own model encodes the pieces.
+    Where only ids are asked for, the library's own model encodes the pieces,
+    fast enough that only whole words are remembered.
     """
     own, model = encoder(path), Tokenizer.from_file(path).model
-    pieces = Remembered(lambda piece: array("I", [t.id for t in model.tokenize(piece)]).tobytes())
-    for token_id in own.special.values():
-        pieces[token_id] = array("I", [token_id]).tobytes()
-    return Remembered(lambda word: b"".join([pieces[p] for p in own.spell(word)]))
+    ids = lambda piece: [piece] if isinstance(piece, int) else [t.id for t in model.tokenize(piece)]
+    return Remembered(lambda word: array("I", [k for p in own.spell(word) for k in ids(p)]).tobytes())

@@ -26,7 +26,7 @@ SIZES = (16, 32, 64, 128)  # window sizes; an item takes the largest that it fil
 SAMPLES, SYMBOLS = 32, 12  # repetitions, and steps that each compares
 FEW = 4  # items of fewer words open windows at each of their words, others where two follow each other
 ITEMS = 20_000  # benchmark items that one search holds
-_TEXTS = 1 << 20  # bytes of text that a task searches at once
+_TEXTS = 1 << 18  # bytes of text that a task searches at once
 _BITS = 22
 _RNG = np.random.RandomState(23)
 _MOVES = _RNG.randint(0, 2, (SIZES[-1], 256)).astype(np.int32)
@@ -189,7 +189,7 @@ def with_passages(df: DataFrame, benchmark: DataFrame, name: str = "passages", k
 def _search(known: Index, id_type: pa.DataType, kind: str):
     row = pa.list_(pa.struct([("id", id_type), ("edits", pa.int32())]))
 
-    def parts(texts: list[bytes]) -> Iterator[list[bytes]]:
+    def parts(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
         held, size = [], 0
         for text in texts:
             held.append(plain(text))
